@@ -1,0 +1,158 @@
+"""Pretrained models as replaceable backends, loaded once per Python worker.
+
+A backend is a named factory returning a callable from a pandas Series of texts to a
+Series (or DataFrame) of typed results. ``apply_model`` runs it through an iterator
+pandas UDF, so the model loads once per worker process and sees Arrow batches.
+Adapters for spaCy and TextBlob import their library lazily on the executors.
+"""
+
+from __future__ import annotations
+
+import importlib.util
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from textflow.schemas import ENTITY_LIST, SENTIMENT
+
+_MODELS: dict[str, Callable] = {}
+
+
+def cached_model(name: str, factory: Callable[[], Callable]) -> Callable:
+    """The model ``name`` of this worker process, created by ``factory`` on first use."""
+    model = _MODELS.get(name)
+    if model is None:
+        model = factory()
+        _MODELS[name] = model
+    return model
+
+
+def apply_model(col: Column, name: str, factory: Callable[[], Callable], return_type: T.DataType) -> Column:
+    """Run model ``name`` over a column; ``factory`` builds it once per worker."""
+
+    @F.pandas_udf(return_type)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = cached_model(name, factory)
+        for batch in batches:
+            yield model(batch)
+
+    return run(col)
+
+
+def available(module: str) -> bool:
+    """Whether an optional library can be imported here."""
+    return importlib.util.find_spec(module) is not None
+
+
+def spacy_entities(model_name: str = "en_core_web_sm") -> Callable[[], Callable]:
+    """Factory of a spaCy recogniser: (entity, category) per text, newlines as commas."""
+
+    def factory():
+        import spacy
+
+        nlp = spacy.load(model_name)
+
+        def run(texts: pd.Series) -> pd.Series:
+            out = []
+            for text in texts:
+                if not isinstance(text, str) or not text:
+                    out.append([])
+                    continue
+                out.append([{"entity": e.text.replace("\n", ","), "category": e.label_} for e in nlp(text).ents])
+            return pd.Series(out)
+
+        return run
+
+    return factory
+
+
+def textblob_sentiment() -> Callable[[], Callable]:
+    """Factory of TextBlob's pattern-based scorer: polarity and subjectivity per text."""
+
+    def factory():
+        from textblob import TextBlob
+
+        def run(texts: pd.Series) -> pd.DataFrame:
+            pol, subj = [], []
+            for text in texts:
+                if not isinstance(text, str):
+                    pol.append(None)
+                    subj.append(None)
+                    continue
+                s = TextBlob(text).sentiment
+                pol.append(float(s.polarity))
+                subj.append(float(s.subjectivity))
+            return pd.DataFrame({"polarity": pol, "subjectivity": subj})
+
+        return run
+
+    return factory
+
+
+def rule_entities_model(rules: list[tuple[str, str]]) -> Callable[[], Callable]:
+    """Factory of a pattern recogniser with the same output shape as the spaCy adapter.
+
+    It stands in when no statistical model is installed; ``rules`` are
+    ``(category, regex)`` pairs in the ``regex`` module's syntax.
+    """
+
+    def factory():
+        import regex
+
+        compiled = [(c, regex.compile(p)) for c, p in rules]
+
+        def run(texts: pd.Series) -> pd.Series:
+            out = []
+            for text in texts:
+                if not isinstance(text, str):
+                    out.append([])
+                    continue
+                ents = []
+                for cat, rx in compiled:
+                    ents.extend({"entity": m.group(0).replace("\n", ","), "category": cat} for m in rx.finditer(text))
+                out.append(ents)
+            return pd.Series(out)
+
+        return run
+
+    return factory
+
+
+def lexicon_model(weights: dict[str, tuple[float, float]], negations=("not", "no", "never")) -> Callable[[], Callable]:
+    """Factory of a lexicon scorer for ``apply_model``, for when TextBlob is absent."""
+
+    def factory():
+        import regex
+
+        term = regex.compile(r"[\p{L}\p{N}]+")
+
+        def run(texts: pd.Series) -> pd.DataFrame:
+            pol, subj = [], []
+            for text in texts:
+                if not isinstance(text, str):
+                    pol.append(None)
+                    subj.append(None)
+                    continue
+                toks = [t.lower() for t in term.findall(text)]
+                ps, ss = [], []
+                for i, t in enumerate(toks):
+                    w = weights.get(t)
+                    if w is None:
+                        continue
+                    factor = -0.5 if i > 0 and toks[i - 1] in negations else 1.0
+                    ps.append(w[0] * factor)
+                    ss.append(w[1])
+                pol.append(sum(ps) / len(ps) if ps else 0.0)
+                subj.append(sum(ss) / len(ss) if ss else 0.0)
+            return pd.DataFrame({"polarity": pol, "subjectivity": subj})
+
+        return run
+
+    return factory
+
+
+MODEL_TYPES = {"entities": ENTITY_LIST, "sentiment": SENTIMENT}

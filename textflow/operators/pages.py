@@ -1,0 +1,147 @@
+"""Pages and regions of uploaded files: render, detect and read, with pluggable backends.
+
+Each step runs per Arrow batch in ``mapInPandas`` after the files are spread over
+tasks by document, so pixels never cross a shuffle. Backends are plain callables:
+
+* ``render(content: bytes, kind: str) -> list[(width, height, image_bytes)]``
+* ``detect(image: bytes, width, height) -> list[(x1, y1, x2, y2, class_id, score)]``
+* ``ocr(content: bytes, kind: str, crop: (x1, y1, x2, y2)) -> str``
+
+The defaults use only what the file bytes show: page count and size from the PDF,
+PNG or JPEG structure, one whole-page region per page, and the PDF's text layer.
+Real models (a PDF rasteriser, a layout detector, an OCR engine) plug in unchanged.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# US Letter in PDF points, for PDFs that declare no page box.
+DEFAULT_PAGE = (612, 792)
+
+PAGE_SCHEMA = "doc_id string, page_no int, kind string, width int, height int, image binary, error string"
+REGION_SCHEMA = (
+    "doc_id string, page_no int, page_width int, page_height int, "
+    "bbox struct<x1:double,y1:double,x2:double,y2:double>, class_id int, score double, "
+    "kind string, image binary"
+)
+
+_PAGE_OBJ = re.compile(rb"/Type\s*/Page(?![a-zA-Z])")
+_MEDIABOX = re.compile(rb"/MediaBox\s*\[\s*([-0-9.]+)\s+([-0-9.]+)\s+([-0-9.]+)\s+([-0-9.]+)\s*\]")
+
+
+def _png_size(data: bytes):
+    if len(data) >= 24 and data[12:16] == b"IHDR":
+        return struct.unpack(">II", data[16:24])
+    return None
+
+
+def _jpeg_size(data: bytes):
+    i = 2
+    while i + 9 < len(data):
+        if data[i] != 0xFF:
+            i += 1
+            continue
+        marker = data[i + 1]
+        if marker in (0xC0, 0xC1, 0xC2):
+            h, w = struct.unpack(">HH", data[i + 5:i + 9])
+            return w, h
+        seg = struct.unpack(">H", data[i + 2:i + 4])[0]
+        i += 2 + seg
+    return None
+
+
+def structure_renderer(content: bytes, kind: str):
+    """Pages as the file's own structure declares them; the image is the file itself."""
+    if kind == "pdf":
+        if not content.startswith(b"%PDF-"):
+            raise ValueError("not a PDF")
+        n = max(1, len(_PAGE_OBJ.findall(content)))
+        box = _MEDIABOX.search(content)
+        w, h = DEFAULT_PAGE
+        if box:
+            x0, y0, x1, y1 = (float(v) for v in box.groups())
+            w, h = int(abs(x1 - x0)), int(abs(y1 - y0))
+        return [(w, h, content)] * n
+    if content.startswith(b"\x89PNG\r\n\x1a\n"):
+        size = _png_size(content)
+    elif content.startswith(b"\xff\xd8"):
+        size = _jpeg_size(content)
+    else:
+        raise ValueError("not a PNG or JPEG image")
+    w, h = size or (0, 0)
+    return [(w, h, content)]
+
+
+def whole_page_detector(image: bytes, width: int, height: int):
+    """One text region covering the page, for when no layout model is installed."""
+    return [(0.0, 0.0, float(width), float(height), 0, 1.0)]
+
+
+def text_layer_ocr(content: bytes, kind: str, crop):
+    """The PDF's text layer (bytes after the header line, UTF-8); images have none."""
+    if kind != "pdf" or content is None:
+        return ""
+    body = content.split(b"\n", 1)[1] if b"\n" in content else b""
+    return body.decode("utf-8", errors="ignore")
+
+
+def render_pages(files: DataFrame, render: Callable = structure_renderer) -> DataFrame:
+    """One row per page of each file (doc_id, kind, content); errors are kept as rows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for doc_id, kind, content in zip(b["doc_id"], b["kind"], b["content"]):
+                try:
+                    if content is None or len(content) == 0:
+                        raise ValueError("empty file")
+                    for i, (w, h, img) in enumerate(render(bytes(content), kind)):
+                        rows.append((doc_id, i, kind, int(w), int(h), img, None))
+                except Exception as exc:  # a bad file becomes an error row, not a failed job
+                    rows.append((doc_id, None, kind, None, None, None, str(exc)[:200]))
+            yield pd.DataFrame(rows, columns=["doc_id", "page_no", "kind", "width", "height", "image", "error"])
+
+    return files.select("doc_id", "kind", "content").mapInPandas(run, PAGE_SCHEMA)
+
+
+def detect_regions(pages: DataFrame, detect: Callable = whole_page_detector) -> DataFrame:
+    """Zero or more regions per rendered page: box, class id and score."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for doc_id, page_no, kind, w, h, img in zip(b["doc_id"], b["page_no"], b["kind"], b["width"], b["height"], b["image"]):
+                for x1, y1, x2, y2, cls, score in detect(img, w, h):
+                    rows.append((doc_id, page_no, w, h, {"x1": x1, "y1": y1, "x2": x2, "y2": y2}, int(cls), float(score), kind, img))
+            yield pd.DataFrame(rows, columns=["doc_id", "page_no", "page_width", "page_height", "bbox", "class_id", "score", "kind", "image"])
+
+    return pages.where(F.col("error").isNull()).mapInPandas(run, REGION_SCHEMA)
+
+
+def read_regions(regions: DataFrame, ocr: Callable = text_layer_ocr) -> DataFrame:
+    """OCR text of each region's crop window; empty text is kept.
+
+    Regions without page bytes keep the text their detector stored (``ocr_text``).
+    """
+    if "image" not in regions.columns:
+        return regions.withColumn("text", F.col("ocr_text"))
+    out_schema = regions.drop("image").schema.add("text", "string")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            texts = [
+                ocr(bytes(img) if img is not None else None, kind, (c["x1"], c["y1"], c["x2"], c["y2"]))
+                for img, kind, c in zip(b["image"], b["kind"], b["crop"])
+            ]
+            out = b.drop(columns=["image"])
+            out["text"] = texts
+            yield out
+
+    return regions.mapInPandas(run, out_schema)
