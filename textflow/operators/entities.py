@@ -22,11 +22,9 @@ def regex_spans(df: DataFrame, text_col: str, pattern: str, keys: list[str]) ->
     overlap. ``keys`` must identify a row of ``df``.
     """
     text = F.col(text_col)
-    gaps = F.transform(F.split(text, pattern, -1), lambda p: F.length(p))
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    pairs = F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"))
     rows = df.select(*keys, F.posexplode(pairs).alias("pos", "pair")).select(
-        *keys, "pos", F.col("pair.gap").alias("gap"), F.col("pair.match").alias("match")
+        *keys, "pos", F.length("pair.gap").alias("gap"), F.col("pair.match").alias("match")
     )
     step = F.col("gap") + F.coalesce(F.length("match"), F.lit(0))
     upto = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,17 +117,17 @@ def gazetteer_mentions(df: DataFrame, text_col: str, keys: list[str], gazetteer:
     """
     names = sized_broadcast(gazetteer_names(gazetteer))
     text = F.col(text_col)
-    runs = F.regexp_extract_all(text, F.lit(TERM), 0)
-    gaps = F.split(text, TERM, -1)
-    steps = F.zip_with(gaps, runs, lambda g, r: F.length(g) + F.coalesce(F.length(r), F.lit(0)))
-    tokens = (
-        df.where(text.isNotNull() & (text != ""))
-        .select(*keys, text.alias("_text"), gaps.alias("_gaps"), steps.alias("_steps"),
-                F.posexplode(runs).alias("_i", "anchor"))
+    # Runs and the gaps between them are computed once, in their own projection.
+    split_text = df.where(text.isNotNull() & (text != "")).select(
+        *keys, text.alias("_text"),
+        F.regexp_extract_all(text, F.lit(TERM), 0).alias("_runs"),
+        F.split(text, TERM, -1).alias("_gaps"),
     )
+    tokens = split_text.select(*keys, "_text", "_runs", "_gaps", F.posexplode("_runs").alias("_i", "anchor"))
     cand = tokens.join(names, "anchor")
-    run_start = F.aggregate(F.slice("_steps", 1, F.col("_i")), F.lit(0), lambda a, x: a + x) + F.length(
-        F.element_at("_gaps", F.col("_i") + 1)
+    # Offset of run i: the gaps up to it and the runs before it, joined and measured.
+    run_start = F.length(F.array_join(F.slice("_gaps", 1, F.col("_i") + 1), "")) + F.length(
+        F.array_join(F.slice("_runs", 1, F.col("_i")), "")
     )
     cand = cand.withColumn("start", (run_start - F.col("lead")).cast("int"))
     end = F.col("start") + F.col("name_len")

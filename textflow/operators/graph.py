@@ -149,42 +149,43 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
 
 def pagerank(
     spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-    max_iter: int = 1000, cut_every: int = 4,
+    max_iter: int = 1000, cut_every: int = 5,
 ) -> DataFrame:
     """PageRank of every entity in the undirected entity-document graph.
 
-    Power iteration on both node sets: an entity's rank is (1 - d) / V plus d times the
-    sum of its documents' rank / degree, and the same for documents. Every
-    ``cut_every`` steps the ranks are checkpointed and the largest relative change of
-    any node is measured; the loop stops when it is below ``tol``. With d = 0.85 the
-    distance to the fixed point is then below ``tol * d / (1 - d)``, relative.
+    Entities and documents are nodes of one graph; every edge is followed both ways,
+    and each directed edge carries its source's degree. A step is one join of the
+    edges with the current ranks on the source and one partial aggregation on the
+    target: rank(v) = (1 - d) / V + d * sum(rank(u) / degree(u)). Every node has an
+    edge, so every node receives a sum. Every ``cut_every`` steps the ranks are
+    checkpointed and the largest relative change is measured; the loop stops below
+    ``tol``, which bounds the distance to the fixed point by ``tol * d / (1 - d)``.
     """
-    e = _bipartite(edges).select("ent", "doc_id").checkpoint(eager=True)
-    ent_deg = e.groupBy("ent").agg(F.count(F.lit(1)).alias("deg"))
-    doc_deg = e.groupBy("doc_id").agg(F.count(F.lit(1)).alias("deg"))
-    counts = ent_deg.agg(F.count(F.lit(1)).alias("ne")).crossJoin(doc_deg.agg(F.count(F.lit(1)).alias("nd"))).first()
-    v = counts.ne + counts.nd
+    e = _bipartite(edges)
+    ent = F.concat(F.lit("E"), F.col("ent"))
+    doc = F.concat(F.lit("D"), F.col("doc_id"))
+    both = e.select(ent.alias("src"), doc.alias("dst")).unionByName(e.select(doc.alias("src"), ent.alias("dst")))
+    deg = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    arcs = both.join(deg, "src").checkpoint(eager=True)
+    v = deg.count()
     base = F.lit((1.0 - damping) / v)
-    ent_rank = ent_deg.select("ent", "deg", F.lit(1.0 / v).alias("rank")).checkpoint(eager=True)
-    doc_rank = doc_deg.select("doc_id", "deg", F.lit(1.0 / v).alias("rank")).checkpoint(eager=True)
-    rel = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
+    ranks = deg.select(F.col("src").alias("node"), F.lit(1.0 / v).alias("rank")).checkpoint(eager=True)
     for step in range(1, max_iter + 1):
-        to_ent = (e.join(doc_rank.select("doc_id", (F.col("rank") / F.col("deg")).alias("c")), "doc_id")
-                  .groupBy("ent").agg(F.sum("c").alias("s")))
-        to_doc = (e.join(ent_rank.select("ent", (F.col("rank") / F.col("deg")).alias("c")), "ent")
-                  .groupBy("doc_id").agg(F.sum("c").alias("s")))
-        new_ent = ent_rank.join(to_ent, "ent").select(
-            "ent", "deg", (base + F.lit(damping) * F.col("s")).alias("rank"), F.col("rank").alias("old"))
-        new_doc = doc_rank.join(to_doc, "doc_id").select(
-            "doc_id", "deg", (base + F.lit(damping) * F.col("s")).alias("rank"), F.col("rank").alias("old"))
+        sums = (
+            arcs.join(ranks.withColumnRenamed("node", "src"), "src")
+            .groupBy("dst").agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
+        )
+        new = sums.select(F.col("dst").alias("node"), (base + F.lit(damping) * F.col("s")).alias("rank"))
         if step % cut_every == 0:
-            new_ent = new_ent.checkpoint(eager=True)
-            new_doc = new_doc.checkpoint(eager=True)
-            delta = max(new_ent.agg(rel).first()[0] or 0.0, new_doc.agg(rel).first()[0] or 0.0)
-            ent_rank, doc_rank = new_ent.drop("old"), new_doc.drop("old")
-            if delta < tol:
+            new = new.checkpoint(eager=True)
+            change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] or 0.0
+            ranks = new
+            if change < tol:
                 break
         else:
-            ent_rank, doc_rank = new_ent.drop("old"), new_doc.drop("old")
-    names = _bipartite(edges).select("ent", *ENTITY).distinct()
-    return ent_rank.join(names, "ent").select(*ENTITY, "rank", F.col("deg").alias("degree"))
+            ranks = new
+    degrees = e.groupBy("ent").agg(F.count(F.lit(1)).alias("degree"))
+    ent_rank = ranks.where(F.col("node").startswith("E")).select(F.expr("substring(node, 2)").alias("ent"), "rank")
+    names = e.select("ent", *ENTITY).distinct()
+    return ent_rank.join(names, "ent").join(degrees, "ent").select(*ENTITY, "rank", "degree")

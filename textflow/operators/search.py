@@ -28,10 +28,6 @@ def term_index(blocks: DataFrame, fields=("text", "type"), key: str = "block_id"
     return rows.groupBy("field", "term", key).agg(F.count(F.lit(1)).alias("tf"))
 
 
-def _equals(value: str):
-    return lambda x: x == F.lit(value)
-
-
 def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id", text_col: str = "text") -> DataFrame:
     """The ``k`` best blocks for ``query`` by BM25 (k1 = 1.2, b = 0.75), ties by key.
 
@@ -42,10 +38,10 @@ def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id",
     q_terms = sorted({t.lower() for t in regex.findall(r"[\p{L}\p{N}]+", query)})
     if not q_terms:
         return blocks.sparkSession.createDataFrame([], f"rank int, {key} string, score double")
-    toks = F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>"))
-    per_block = blocks.select(
-        key, F.size(toks).alias("dl"),
-        *[F.size(F.filter(toks, _equals(t))).alias(f"f{i}") for i, t in enumerate(q_terms)],
+    toks = blocks.select(key, F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>")).alias("_t"))
+    per_block = toks.select(
+        key, F.size("_t").alias("dl"),
+        *[(F.size("_t") - F.size(F.array_remove("_t", t))).alias(f"f{i}") for i, t in enumerate(q_terms)],
     )
     corpus = per_block.agg(
         F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"),

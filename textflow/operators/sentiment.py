@@ -35,17 +35,15 @@ def score_texts(df: DataFrame, text_col: str, keys: list[str], lexicon: DataFram
     row's keys, which the caller should have partitioned on, so it adds no shuffle.
     """
     weights = sized_broadcast(lexicon_weights(lexicon))
-    toks = terms(F.col(text_col))
-    marked = F.transform(
-        toks,
-        lambda t, i: F.struct(
-            t.alias("tok"),
-            ((i > 0) & F.coalesce(toks[i - 1].isin(NEGATIONS), F.lit(False))).alias("neg"),
-        ),
-    )
-    rows = df.select(*keys, F.col(text_col).isNull().alias("_null"), F.explode_outer(marked).alias("t"))
-    hit = rows.join(weights, F.col("t.tok") == F.col("word"), "left")
-    pol = F.col("w_pol") * F.when(F.col("t.neg"), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+    # Tokens are computed once in their own projection; the previous-token array is
+    # the same array shifted by one, so no per-token lambda re-evaluates the regex.
+    toks = df.select(*keys, F.col(text_col).isNull().alias("_null"), terms(F.col(text_col)).alias("_toks"))
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice("_toks", 1, F.greatest(F.size("_toks") - 1, F.lit(0))))
+    rows = toks.select(*keys, "_null", F.explode_outer(F.arrays_zip(F.col("_toks").alias("tok"), prev.alias("prev"))).alias("t"))
+    rows = rows.select(*keys, "_null", F.col("t.tok").alias("tok"),
+                       F.coalesce(F.col("t.prev").isin(NEGATIONS), F.lit(False)).alias("neg"))
+    hit = rows.join(weights, F.col("tok") == F.col("word"), "left")
+    pol = F.col("w_pol") * F.when(F.col("neg"), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
     agg = hit.groupBy(*keys).agg(
         F.max("_null").alias("_null"),
         F.avg(pol).alias("_pol"),
