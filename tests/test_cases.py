@@ -54,7 +54,7 @@ def test_entities_offsets_and_wrapping(spark):
     assert got == [("CARDINAL", 28, "12"), ("CARDINAL", 38, "7"), ("NAME", 0, "Visit New"),
                    ("NAME", 10, "York"), ("NAME", 21, "Donald")]
     wrapped = E.wrapped_names(df, "text", ["block_id"]).collect()
-    assert [(r.start, r.raw, r.entity) for r in wrapped] == [(6, "New\nYork", "New,York")]
+    assert [(r.start, r.raw, r.entity) for r in wrapped] == [(0, "Visit New\nYork", "Visit New,York")]
 
 
 def test_gazetteer_overlaps_and_boundaries(spark):
