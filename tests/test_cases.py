@@ -17,6 +17,7 @@ from textflow.operators import uploads as U
 
 
 def test_upload_names(spark):
+    # File names made up for the test, including rejected and hostile ones.
     rows = [("1", "annual report.pdf"), ("2", "SCAN.PDF"), ("3", "../../x/a.tar.png"), ("4", "résumé.jpeg"),
             ("5", "photo.jpg"), ("6", "pdf"), ("7", "a.pdf.exe"), ("8", None), ("9", "a.pdf "), ("10", "x."), ("11", "")]
     df = spark.createDataFrame(rows, "doc_id string, filename string")
@@ -99,6 +100,7 @@ def test_news_page_fixture():
 
 
 def test_messages_decode_and_round_trip(spark):
+    # Message values made up for the test, some deliberately truncated or malformed.
     values = ['{"docID": "d1", "entity": "A{B}] \\"q\\" \\\\ é", "category": "ORG"}', '{oops', '', None,
               '{"docId": "d2", "entity": "x", "category": "ORG"}', '{"docID": 5, "entity": "x", "category": "ORG"}',
               '{"docID": "d3", "entity": "x", "category": "ORG"} trailing']

@@ -65,7 +65,7 @@ def register_text_classification(
 
     The lexicon's words and mean weights become a map literal inside the function,
     so the call is a native expression in both SQL and the DataFrame API. The lexicon
-    is a bounded reference list; a larger one is refused here and should be scored
+    is a bounded word list; a larger one is refused here and should be scored
     with ``score_texts``, which joins instead.
     """
     weights = lexicon_weights(lexicon)
