@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textflow.llm.common import text_of
-from textflow.llm.memo import Memo
+from textflow.llm.memo import Memo, kept
 from textflow.session import new_run_dir, stored
 
 MAX_BITS = 20
 STRIDE = 128
 BLOCK_TOKENS = 500_000
+#: A space that doesn't part two words, or a NUL.
+IRREGULAR = re.compile(r" (?:\s|\Z)|\0").search
 _LAST = np.iinfo(np.int64).max
 _BLOCK = "part int, at long, doc_ids binary, sizes binary, bits binary, offsets binary, n_tokens long"
 
@@ -45,25 +47,47 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.uint32).tobytes()
-        self.words = Memo(self._encode)
-        self.cores = Memo(self._ask)
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.words = Memo(self._encode, 300_000)
+        self.cores = Memo(self._ask, 1_300_000)
 
     def _ask(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-    def _encode(self, words: list[str]) -> list[bytes]:
+        # Plain words are asked for in one text with line breaks between them, which the
+        # tokenizer never joins with anything here; that is faster than one text each.
+        found = dict.fromkeys(words, b"")
+        plain = [word for word in words if word[:1] == " " and word[1:].isalpha()]
+        for start in range(0, len(plain), 5000):
+            some = plain[start: start + 5000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.append(np.flatnonzero(ids == self.line_break), len(ids))).tolist()
+            flat = ids.tobytes()
+            found.update(zip(some, (flat[a: b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+        other = [word for word in words if word and not found[word]]
+        for word, x in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            found[word] = np.array(x.ids, np.uint32).tobytes()
+        return [found[word] for word in words]
+
+    def _encode(self, keys: list[str]) -> list[bytes]:
         # Punctuation after a letter is a token of its own, so most words are known without it.
+        words = [key[1:] if key[0] == "\0" else " " + key for key in keys]
         cores = [core if (core := word.rstrip(".,;:!?"))[-1:].isalpha() else word for word in words]
         ends = [word[len(core):] for word, core in zip(words, cores)]
         self.cores.learn({*cores, *ends})
         return [self.cores[core] + self.cores[end] for core, end in zip(cores, ends)]
 
+    @staticmethod
+    def _keys(text: str) -> list[str]:
+        """The parts of a text: a word stands for itself after a space, and as it is after a NUL."""
+        if IRREGULAR(text):
+            return ["\0" + part for part in re.split(r"(?= \S)", text)]
+        first, *words = text.split(" ")
+        return ["\0" + first, *words]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, and the end id."""
-        words = [re.split(r"(?= \S)", text) for text in texts]
-        self.words.learn(set().union(*words))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, found)) + self.end, np.uint32) for found in words]
+        keys = [self._keys(text) for text in texts]
+        self.words.learn(set().union(*keys))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, found)) + self.end, np.uint32) for found in keys]
 
 
 def limited_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -148,7 +172,7 @@ def _tokenized(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFr
     """Ids of all texts in order: rows ``part``, ``at`` (place in the part), ``doc_id``, ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, at = TextEncoder(tokenizer_json, end_id), 0
+        encoder, at = kept((tokenizer_json, end_id), lambda: TextEncoder(tokenizer_json, end_id)), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)

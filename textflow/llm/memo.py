@@ -8,9 +8,9 @@ from collections.abc import Callable, Iterable
 class Memo(dict):
     """Values by key. ``learn`` adds the keys that are new; then they can be looked up.
 
-    Corpora repeat their words, so encoders look most of them up here. The table is
-    emptied before it holds more than ``limit`` keys (or those of one call), which bounds
-    its memory whatever the corpus.
+    Corpora repeat their words, so encoders look most of them up here. A full table goes
+    back to the keys that came first, which are the frequent ones for the most part; so it
+    holds ``limit`` keys and those of one call at most, whatever the corpus.
     """
 
     def __init__(self, compute: Callable[[list], Iterable], limit: int = 600_000):
@@ -18,8 +18,22 @@ class Memo(dict):
         self.compute, self.limit = compute, limit
 
     def learn(self, keys: set) -> None:
+        if len(self) > self.limit:
+            for key in list(self)[self.limit * 3 // 4:]:
+                del self[key]
         new = [key for key in keys if key not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(keys)
         self.update(zip(new, self.compute(new)))
+
+
+_kept: dict = {}
+
+
+def kept(key: object, make: Callable[[], object]) -> object:
+    """The object that ``make`` returns, made once in a Python worker for all its tasks.
+
+    Only the last one is kept.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]

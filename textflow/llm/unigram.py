@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from textflow.llm.common import text_of
-from textflow.llm.memo import Memo
+from textflow.llm.memo import Memo, kept
 
 MARKER = "▁"
 #: How much less likely than the rarest piece a character without a piece is.
@@ -212,7 +212,7 @@ def encode_documents(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = model.encoder()
+        encoder = kept((tuple(model.pieces), tuple(model.scores)), model.encoder)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             # Parts of a batch, so that the ids of few long texts are held at a time.
