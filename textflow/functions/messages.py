@@ -27,9 +27,12 @@ def parse_object(value: Column) -> Column:
     or a JSON value that is not an object.
     """
     text = value_text(value)
-    parsed = F.try_parse_json(text)
+    # As the first of exactly two elements, the text can't be followed by anything else.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    parsed = F.try_variant_get(pair, "$[0]", "variant")
+    alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(text.rlike(_OBJECT_TEXT) & is_object, parsed)
+    return F.when(text.rlike(_OBJECT_TEXT) & alone & is_object, parsed)
 
 
 def _path(key: str) -> str:
@@ -51,6 +54,10 @@ def has_string_fields(obj: Column, keys) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def encode_object(**fields: Column) -> Column:
-    """A JSON object text with the given fields, escaped so that any string survives."""
-    return F.to_json(F.struct(*[col.alias(name) for name, col in fields.items()]))
+def encode_object(keep_nulls: bool = False, **fields: Column) -> Column:
+    """A JSON object text with the given fields, escaped so that any string survives.
+
+    Null fields are left out unless ``keep_nulls`` asks for them.
+    """
+    options = {"ignoreNullFields": str(not keep_nulls).lower()}
+    return F.to_json(F.struct(*[col.alias(name) for name, col in fields.items()]), options)

@@ -38,7 +38,7 @@ def is_pending(col=None):
 
 def pending(blocks: DataFrame) -> DataFrame:
     """Blocks whose flag says false: the work list of the next entity run."""
-    return distinct_blocks(blocks).where(is_pending())
+    return distinct_blocks(blocks.where(is_pending()))
 
 
 def text_units(blocks: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def processed_ids(spark, location: str) -> DataFrame:
 
     if not path_exists(spark, location):
         return spark.createDataFrame([], "block_id string, batch_id bigint")
-    return spark.read.parquet(location).select("block_id", "batch_id")
+    return spark.read.schema("block_id string, batch_id bigint").parquet(location)
 
 
 def still_pending(blocks: DataFrame, processed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textflow.operators.common import sized_broadcast
+from textflow.operators.components import smallest_reachable
 
 EDGE = ["name", "category", "doc_id"]
 ENTITY = ["name", "category"]
@@ -115,36 +116,23 @@ def _bipartite(edges: DataFrame) -> DataFrame:
     return edges.select(*EDGE).distinct().withColumn("ent", F.to_json(F.struct(*ENTITY)))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Component of every entity: the smallest doc_id reachable through shared documents.
 
-    Min-label propagation over the bipartite graph: each entity takes the smallest
-    label among its documents, each document the smallest among its entities, until
-    no label changes. Every step is two joins and two partial aggregations; the
-    lineage is checkpointed every few steps. A document that holds a third of all
-    edges is a skewed join key; AQE splits that partition at run time.
+    Documents sort before entities in the common graph, so the smallest node of a
+    component is a document. Sizes are counted before they are joined, by component.
     """
-    e = _bipartite(edges).select("ent", "doc_id")
-    e = e.checkpoint(eager=True)
-    doc_label = e.select("doc_id").distinct().withColumn("label", F.col("doc_id"))
-    for step in range(1, max_iter + 1):
-        ent_label = e.join(doc_label, "doc_id").groupBy("ent").agg(F.min("label").alias("label"))
-        new_doc = e.join(ent_label, "ent").groupBy("doc_id").agg(F.min("label").alias("label"))
-        new_doc = new_doc.checkpoint(eager=True)
-        changed = new_doc.alias("n").join(doc_label.alias("o"), "doc_id").where(F.col("n.label") != F.col("o.label"))
-        doc_label = new_doc
-        if changed.limit(1).count() == 0:
-            break
-    ent_label = e.join(doc_label, "doc_id").groupBy("ent").agg(F.min("label").alias("component"))
-    sizes_e = ent_label.groupBy("component").agg(F.count(F.lit(1)).alias("n_entities"))
-    sizes_d = doc_label.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("n_docs"))
-    ent_names = _bipartite(edges).select("ent", *ENTITY).distinct()
-    return (
-        ent_label.join(ent_names, "ent")
-        .join(sizes_e, "component")
-        .join(sizes_d, "component")
-        .select(*ENTITY, "component", "n_entities", "n_docs")
-    )
+    e = _bipartite(edges)
+    doc, ent = F.concat(F.lit("D"), F.col("doc_id")), F.concat(F.lit("E"), F.col("ent"))
+    found = smallest_reachable(e.select(doc.alias("a"), ent.alias("b")))
+    entities = found.where(F.col("node").startswith("E"))
+    is_entity = F.col("node").startswith("E").cast("long")
+    # The smallest document itself is no row of its own component.
+    sizes = found.groupBy("component").agg(
+        F.sum(is_entity).alias("n_entities"), (F.sum(1 - is_entity) + 1).alias("n_docs"))
+    names = e.select(ent.alias("node"), *ENTITY).distinct()
+    return entities.join(names, "node").join(sizes, "component").select(
+        *ENTITY, F.expr("substring(component, 2)").alias("component"), "n_entities", "n_docs")
 
 
 def pagerank(
@@ -185,6 +173,8 @@ def pagerank(
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     degrees = e.groupBy("ent").agg(F.count(F.lit(1)).alias("degree"))
     ent_rank = ranks.where(F.col("node").startswith("E")).select(F.expr("substring(node, 2)").alias("ent"), "rank")
     names = e.select("ent", *ENTITY).distinct()

@@ -148,7 +148,7 @@ def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
         .where(F.col("ts") < F.col("prev_max"))
         .select(
             "topic", "partition", "offset", "ts", "prev_max",
-            ((F.unix_micros(F.col("prev_max").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1e6)
+            (F.col("prev_max") - F.col("ts")).cast("interval second").cast("decimal(18,6)").cast("double")
             .alias("lag_seconds"),
         )
     )

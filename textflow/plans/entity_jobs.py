@@ -13,7 +13,7 @@ from textflow.operators import blocks as B
 from textflow.operators import entities as E
 from textflow.operators import models as M
 from textflow.plans.sql_common import DISTINCT_BLOCKS
-from textflow.session import list_children, new_run_dir, path_exists
+from textflow.session import finished_batches, new_run_dir, path_exists
 from textflow.sources.tables import append_table, load
 from textflow.sources.topics import to_records, write_topic
 
@@ -106,19 +106,19 @@ def run_entities(
     processed_loc = f"{store}/processed"
     snapshots = f"{store}/snapshots"
     processed = B.processed_ids(spark, processed_loc)
-    done = {int(n.split("=", 1)[1]) for n in list_children(spark, processed_loc) if n.startswith("batch_id=")}
-    taken = {int(n.split("=", 1)[1]) for n in list_children(spark, snapshots) if n.startswith("batch_id=")}
+    done, taken = finished_batches(spark, processed_loc), finished_batches(spark, snapshots)
     unfinished = sorted(taken - done)
     if unfinished:
         run_id = unfinished[0]
     else:
         run_id = max(taken | done | {0}) + 1
         pending = B.still_pending(blocks, processed).select("block_id", "doc_id", "text")
+        if pending.isEmpty():
+            return extract(pending).limit(0)
         append_table(pending, snapshots, batch_id=run_id)
     snapshot = spark.read.parquet(f"{snapshots}/batch_id={run_id}")
-    if snapshot.limit(1).count() == 0:
-        return extract(snapshot).limit(0)
-    mentions = extract(snapshot)
+    append_table(extract(snapshot), f"{store}/mentions", batch_id=run_id)
+    mentions = spark.read.parquet(f"{store}/mentions/batch_id={run_id}")
     messages = to_records(
         mentions.select(encode_object(docID=F.col("doc_id"), entity=F.col("entity"), category=F.col("category")).alias("value")),
         "ner-finished",

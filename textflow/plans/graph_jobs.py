@@ -9,7 +9,7 @@ from textflow.operators import graph as G
 from textflow.operators import sketches
 from textflow.operators.messages import reject_rows, split_rejects, valid_mentions, with_fields
 from textflow.plans.sql_common import MESSAGES, VALID_MENTIONS
-from textflow.session import new_run_dir
+from textflow.session import finished_batches, new_run_dir
 from textflow.sources.tables import append_table, load
 
 MENTION_KEYS = ("docID", "entity", "category")
@@ -58,13 +58,20 @@ def approx_distinct_entities_job(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def merge_graph(spark: SparkSession, stored: DataFrame, records: DataFrame, store: str, batch_id: int) -> DataFrame:
+def merge_graph(spark: SparkSession, stored: DataFrame, records: DataFrame, store: str, batch_id: int | None = None) -> DataFrame:
     """Merge mention messages into the graph stored at ``store``; returns the merged edges.
 
     Only unseen edges, entity nodes and document nodes are appended, each in the
     batch's own folder, so a replayed batch replaces itself and a replay of old
-    messages adds nothing. Invalid messages go to the rejects table.
+    messages adds nothing. Invalid messages go to the rejects table. The graph is
+    ``stored`` and what other batches added at ``store``.
     """
+    finished = finished_batches(spark, f"{store}/edges")
+    if batch_id is None:
+        batch_id = max(finished, default=0) + 1
+    if finished - {batch_id}:
+        added = spark.read.parquet(f"{store}/edges").where(F.col("batch_id") != batch_id)
+        stored = stored.select(*G.EDGE).unionByName(added.select(*G.EDGE))
     split = split_rejects(records.where(F.col("topic") == "ner-finished"), MENTION_KEYS)
     append_table(reject_rows(split, "graph_merge"), f"{store}/rejects", batch_id=batch_id)
     incoming = G.edges_from_mentions(valid_mentions(records))
@@ -80,7 +87,7 @@ def merge_graph(spark: SparkSession, stored: DataFrame, records: DataFrame, stor
 def graph_merge_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merged edge set of the stored graph and the mention messages, with ``is_new``."""
     store = store or new_run_dir(spark, "graph")
-    return merge_graph(spark, _edges(spark, tables_dir), load(spark, tables_dir, "topic_records"), store, 1)
+    return merge_graph(spark, _edges(spark, tables_dir), load(spark, tables_dir, "topic_records"), store)
 
 
 def documents_with_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:

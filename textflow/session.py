@@ -24,6 +24,8 @@ def build_session(app_name: str = "textflow", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # A JSON message that repeats a key is still a message.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -78,6 +80,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(conf).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, as tables of several files are."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def finished_batches(spark: SparkSession, table: str) -> set[int]:
+    """Ids of the batches of ``table`` that were written to the end."""
+    names = [name for name in list_children(spark, table) if name.startswith("batch_id=")]
+    return {int(name.split("=", 1)[1]) for name in names if path_exists(spark, f"{table}/{name}/_SUCCESS")}
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     if not path_exists(spark, path):

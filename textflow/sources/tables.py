@@ -85,7 +85,8 @@ def changed_since(df: DataFrame, ts_col: str, last_check) -> DataFrame:
     ``next_mark`` is a global maximum over the returned rows: a partial maximum per task
     and one small final step, never a collect of the rows.
     """
-    mark = F.lit(last_check).cast(df.schema[ts_col].dataType)
+    # As text, so that the session's time zone doesn't shift an unzoned mark.
+    mark = F.lit(str(last_check)).cast(df.schema[ts_col].dataType)
     newer = df.where(F.col(ts_col) > mark)
     top = newer.agg(F.max(ts_col).alias("next_mark"))
     return newer.crossJoin(F.broadcast(top))

@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.schemas import TOPIC_RECORDS
+from textflow.session import is_folder
 
 
-def _split_location(location: str) -> tuple[str, str | None]:
-    """A single-file log is read through its folder with a file-name filter."""
+def stream_table(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream of its files, whether it is a folder or a single file.
+
+    File streams watch folders, so a single file is read through its folder with a filter.
+    """
     location = location.rstrip("/")
-    if location.endswith(".parquet"):
-        return posixpath.dirname(location), posixpath.basename(location)
-    return location, None
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if is_folder(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", posixpath.basename(location)).parquet(posixpath.dirname(location))
 
 
 def read_topic(
@@ -31,14 +38,10 @@ def read_topic(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a message log, optionally only one topic, as a batch or a stream."""
-    folder, name = _split_location(location)
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(TOPIC_RECORDS)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(folder)
+    if stream:
+        df = stream_table(spark, location, TOPIC_RECORDS, max_files_per_trigger)
+    else:
+        df = spark.read.schema(TOPIC_RECORDS).parquet(location)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df

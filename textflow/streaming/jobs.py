@@ -24,7 +24,7 @@ from textflow.plans.news_jobs import LISTING_URL
 from textflow.plans.sentiment_jobs import sentiment_backend
 from textflow.session import new_run_dir, path_exists
 from textflow.sources.tables import append_table, load, table_path
-from textflow.sources.topics import read_topic, to_records, write_topic
+from textflow.sources.topics import read_topic, stream_table, to_records, write_topic
 from textflow.streaming.runner import drain
 
 
@@ -48,7 +48,7 @@ def score_messages(batch: DataFrame, scorer) -> DataFrame:
     return scorer(msgs.select("partition", "offset", "id", "content"))
 
 
-def sentiment_stream(spark: SparkSession, source: str, lexicon: DataFrame, store: str, scorer=None, timeout=240):
+def sentiment_stream(spark: SparkSession, source: str, lexicon: DataFrame, store: str, scorer=None):
     """Score every sentiment-ready message and publish one result per message, keyed by id."""
     if scorer is None:
         def scorer(msgs: DataFrame) -> DataFrame:
@@ -64,13 +64,13 @@ def sentiment_stream(spark: SparkSession, source: str, lexicon: DataFrame, store
         written = spark.read.parquet(f"{store}/results/batch_id={batch_id}")
         out = written.select(
             F.col("id").alias("key"),
-            encode_object(polarity=F.col("polarity"), subjectivity=F.col("subjectivity")).alias("value"),
+            encode_object(keep_nulls=True, polarity=F.col("polarity"), subjectivity=F.col("subjectivity")).alias("value"),
         )
         write_topic(to_records(out, "sentiment-finished", key="key"), f"{store}/topics", batch_id=batch_id)
         batch.unpersist()
 
     stream = read_topic(spark, source, topic="sentiment-ready", stream=True)
-    drain(stream, f"{store}/checkpoint", process, timeout)
+    drain(stream, f"{store}/checkpoint", process)
     return _folder(spark, f"{store}/results", "partition int, offset bigint, id string, polarity double, subjectivity double")
 
 
@@ -98,7 +98,7 @@ def sentiment_model_stream_job(spark: SparkSession, tables_dir: str, store: str
 # --- graph ------------------------------------------------------------------------
 
 
-def graph_stream(spark: SparkSession, source: str, stored: DataFrame, store: str, timeout=240) -> DataFrame:
+def graph_stream(spark: SparkSession, source: str, stored: DataFrame, store: str) -> DataFrame:
     """Fold mention messages into the graph; returns the edges added, first seen and counted."""
     stored_e = stored.select(*G.EDGE).distinct()
 
@@ -114,10 +114,14 @@ def graph_stream(spark: SparkSession, source: str, stored: DataFrame, store: str
         new_edges = spark.read.parquet(f"{store}/added/batch_id={batch_id}").select(*G.EDGE).join(
             earlier.select(*G.EDGE), G.EDGE, "left_anti")
         append_table(new_edges, f"{store}/edges", batch_id=batch_id)
+        known = stored_e.unionByName(earlier.select(*G.EDGE))
+        entities, documents = G.new_nodes(known, spark.read.parquet(f"{store}/edges/batch_id={batch_id}"))
+        append_table(entities, f"{store}/entities", batch_id=batch_id)
+        append_table(documents, f"{store}/documents", batch_id=batch_id)
         batch.unpersist()
 
     stream = read_topic(spark, source, topic="ner-finished", stream=True)
-    drain(stream, f"{store}/checkpoint", process, timeout)
+    drain(stream, f"{store}/checkpoint", process)
     added = _folder(spark, f"{store}/added", "name string, category string, doc_id string, first_ts timestamp_ntz, n_messages bigint")
     return added.groupBy(*G.EDGE).agg(F.min("first_ts").alias("first_ts"), F.sum("n_messages").alias("n_messages"))
 
@@ -128,7 +132,7 @@ def graph_stream_job(spark: SparkSession, tables_dir: str, store: str | None = N
     return graph_stream(spark, table_path(tables_dir, "topic_records"), load(spark, tables_dir, "graph_edges"), store)
 
 
-def live_entity_counts(spark: SparkSession, source: str, store: str, timeout=240) -> DataFrame:
+def live_entity_counts(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Hourly mention counts per entity, with distinct documents, over the mention stream.
 
     Each batch stores its counts per (hour, entity, category, document); reading sums
@@ -137,12 +141,14 @@ def live_entity_counts(spark: SparkSession, source: str, store: str, timeout=240
 
     def process(batch: DataFrame, batch_id: int) -> None:
         m = valid_mentions(batch)
-        part = m.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "entity", "category", "doc_id").agg(
+        # Taken off the unzoned time itself, so the session's time zone plays no part.
+        hour = F.expr("ts - make_dt_interval(0, 0, minute(ts), extract(SECOND FROM ts))")
+        part = m.groupBy(hour.alias("window_start"), "entity", "category", "doc_id").agg(
             F.count(F.lit(1)).alias("n"))
         append_table(part, f"{store}/partials", batch_id=batch_id)
 
     stream = read_topic(spark, source, topic="ner-finished", stream=True)
-    drain(stream, f"{store}/checkpoint", process, timeout)
+    drain(stream, f"{store}/checkpoint", process)
     parts = _folder(spark, f"{store}/partials", "window_start timestamp_ntz, entity string, category string, doc_id string, n bigint")
     per_doc = parts.groupBy("window_start", "entity", "category", "doc_id").agg(F.sum("n").alias("n"))
     return per_doc.groupBy("window_start", "entity", "category").agg(
@@ -155,7 +161,7 @@ def live_entity_counts_job(spark: SparkSession, tables_dir: str, store: str | No
     return live_entity_counts(spark, table_path(tables_dir, "topic_records"), store)
 
 
-def entity_first_seen(spark: SparkSession, source: str, store: str, timeout=240) -> DataFrame:
+def entity_first_seen(spark: SparkSession, source: str, store: str) -> DataFrame:
     """First report of each entity, kept as running state of a streaming aggregation.
 
     The state is one row per entity (its earliest (ts, partition, offset, document)
@@ -171,7 +177,7 @@ def entity_first_seen(spark: SparkSession, source: str, store: str, timeout=240)
     def process(batch: DataFrame, batch_id: int) -> None:
         append_table(batch, f"{store}/updates", batch_id=batch_id)
 
-    drain(state, f"{store}/checkpoint", process, timeout, output_mode="update")
+    drain(state, f"{store}/checkpoint", process, output_mode="update")
     ups = _folder(spark, f"{store}/updates",
                   "entity string, category string, first struct<ts:timestamp_ntz,partition:int,offset:bigint,doc_id:string>, n_messages bigint")
     latest = ups.groupBy("entity", "category").agg(F.min("first").alias("first"), F.max("n_messages").alias("n_messages"))
@@ -185,7 +191,7 @@ def entity_first_seen_job(spark: SparkSession, tables_dir: str, store: str | Non
     return entity_first_seen(spark, table_path(tables_dir, "topic_records"), store)
 
 
-def dedupe_replayed(spark: SparkSession, source: str, store: str, timeout=240) -> DataFrame:
+def dedupe_replayed(spark: SparkSession, source: str, store: str) -> DataFrame:
     """The kept copy of each replayed payload per topic, as running state of a stream.
 
     Copies are grouped on a SHA-256 digest and length of the value bytes; the state
@@ -198,7 +204,7 @@ def dedupe_replayed(spark: SparkSession, source: str, store: str, timeout=240) -
     def process(batch: DataFrame, batch_id: int) -> None:
         append_table(batch, f"{store}/updates", batch_id=batch_id)
 
-    drain(state, f"{store}/checkpoint", process, timeout, output_mode="update")
+    drain(state, f"{store}/checkpoint", process, output_mode="update")
     ups = _folder(spark, f"{store}/updates",
                   "topic string, digest string, len int, first struct<ts:timestamp_ntz,partition:int,offset:bigint>, n_copies bigint")
     latest = ups.groupBy("topic", "digest", "len").agg(F.min("first").alias("first"), F.max("n_copies").alias("n_copies"))
@@ -214,7 +220,7 @@ def dedupe_replayed_messages_job(spark: SparkSession, tables_dir: str, store: st
 # --- uploads ----------------------------------------------------------------------
 
 
-def upload_stream(spark: SparkSession, source: str, regions: DataFrame, store: str, timeout=240) -> DataFrame:
+def upload_stream(spark: SparkSession, source: str, regions: DataFrame, store: str) -> DataFrame:
     """For each announced document, store its confident regions as blocks once and announce completion."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -235,7 +241,7 @@ def upload_stream(spark: SparkSession, source: str, regions: DataFrame, store: s
         batch.unpersist()
 
     stream = read_topic(spark, source, topic="new-document", stream=True)
-    drain(stream, f"{store}/checkpoint", process, timeout)
+    drain(stream, f"{store}/checkpoint", process)
     announced = _folder(spark, f"{store}/announced", "doc_id string, n bigint").groupBy("doc_id").agg(
         F.sum("n").cast("bigint").alias("n_messages"))
     blocks = _folder(spark, f"{store}/blocks", "doc_id string, page_no int").groupBy("doc_id").agg(
@@ -256,14 +262,13 @@ def upload_stream_job(spark: SparkSession, tables_dir: str, store: str | None =
 # --- articles ---------------------------------------------------------------------
 
 
-def article_fanout(spark: SparkSession, source: str, store: str, timeout=240) -> DataFrame:
+def article_fanout(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Send each new article to the articles table and the sentiment topic under one id.
 
     Fetched pages arrive as a stream. Each batch adds its pages to the seen pages,
     builds articles from them, and writes the articles not yet stored; the messages
     are derived from the rows just written, under the same article id.
     """
-    folder, name = source.rsplit("/", 1)
     page_schema = "url string, fetched_at timestamp_ntz, status int, html string"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -277,8 +282,8 @@ def article_fanout(spark: SparkSession, source: str, store: str, timeout=240) ->
         msgs = written.select(encode_object(id=F.col("article_id"), content=F.col("body")).alias("value"))
         write_topic(to_records(msgs, "sentiment-ready"), f"{store}/topics", batch_id=batch_id)
 
-    stream = spark.readStream.schema(page_schema).option("pathGlobFilter", name).parquet(folder)
-    drain(stream, f"{store}/checkpoint", process, timeout)
+    stream = stream_table(spark, source, page_schema)
+    drain(stream, f"{store}/checkpoint", process)
     arts = _folder(spark, f"{store}/articles", "article_id string, link string, body string")
     return arts.select("link", "article_id", F.col("body").alias("content"))
 

@@ -1,4 +1,4 @@
-"""Running a stream for a bounded time and resuming from its checkpoint."""
+"""Running a stream over all that is there and resuming from its checkpoint."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ def drain(
     stream: DataFrame,
     checkpoint: str,
     process: Callable[[DataFrame, int], None] | None = None,
-    timeout: float | None = 240,
     output_mode: str = "append",
     name: str | None = None,
 ):
@@ -27,7 +26,5 @@ def drain(
     if process is not None:
         writer = writer.foreachBatch(process)
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout) if timeout else query.awaitTermination()
-    if finished is False:
-        query.stop()
+    query.awaitTermination()
     return query
