@@ -198,8 +198,9 @@ def _ids(planes: bytes) -> np.ndarray:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, np.int64)
     for batch in batches:
-        for planes in batch.column("ids"):
-            counts = np.bincount(_ids(planes.as_buffer()))
+        texts = [_ids(planes.as_buffer()) for planes in batch.column("ids")]
+        for start in range(0, len(texts), 500):
+            counts = np.bincount(np.concatenate(texts[start: start + 500]))
             if len(counts) > len(total):
                 total, counts = counts, total
             total[: len(counts)] += counts
