@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,12 @@ _BLOCK = "part int, at long, doc_ids binary, sizes binary, bits binary, offsets
 
 
 class TextEncoder:
-    """Ids of texts under a tokenizer that splits texts before spaces.
+    """Ids of texts under a tokenizer that splits texts before spaces and after words.
 
-    The tokenizer sees each distinct word once. A text is cut before a space only if a
-    character that is not white space follows; there the tokenizer's own first step cuts
-    too, whatever stands around, so the ids are those of the whole text.
+    The tokenizer sees each distinct part of the texts once. A text is cut before a space
+    only if a character that is not white space follows, and before a punctuation mark only
+    if a letter is in front; there the tokenizer's own first step cuts too, whatever stands
+    around, so the ids are those of the whole text.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -48,46 +50,49 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.uint32).tobytes()
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.words = Memo(self._encode, 300_000)
-        self.cores = Memo(self._ask, 1_300_000)
+        self.parts = Memo(self._ask, 1_300_000)
 
-    def _ask(self, words: list[str]) -> list[bytes]:
+    def _ask(self, keys: list[str]) -> list[bytes]:
         # Plain words are asked for in one text with line breaks between them, which the
         # tokenizer never joins with anything here; that is faster than one text each.
-        found = dict.fromkeys(words, b"")
-        plain = [word for word in words if word[:1] == " " and word[1:].isalpha()]
+        found = dict.fromkeys(keys, b"")
+        plain = [key for key in keys if key.isalpha()]
         for start in range(0, len(plain), 5000):
             some = plain[start: start + 5000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            text = " " + "\n ".join(some)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = (4 * np.append(np.flatnonzero(ids == self.line_break), len(ids))).tolist()
             flat = ids.tobytes()
             found.update(zip(some, (flat[a: b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
-        other = [word for word in words if word and not found[word]]
-        for word, x in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            found[word] = np.array(x.ids, np.uint32).tobytes()
-        return [found[word] for word in words]
-
-    def _encode(self, keys: list[str]) -> list[bytes]:
-        # Punctuation after a letter is a token of its own, so most words are known without it.
-        words = [key[1:] if key[0] == "\0" else " " + key for key in keys]
-        cores = [core if (core := word.rstrip(".,;:!?"))[-1:].isalpha() else word for word in words]
-        ends = [word[len(core):] for word, core in zip(words, cores)]
-        self.cores.learn({*cores, *ends})
-        return [self.cores[core] + self.cores[end] for core, end in zip(cores, ends)]
-
-    @staticmethod
-    def _keys(text: str) -> list[str]:
-        """The parts of a text: a word stands for itself after a space, and as it is after a NUL."""
-        if IRREGULAR(text):
-            return ["\0" + part for part in re.split(r"(?= \S)", text)]
-        first, *words = text.split(" ")
-        return ["\0" + first, *words]
+        other = [key for key in keys if not found[key]]
+        texts = [key[1:] if key[:1] == "\0" else " " + key for key in other]
+        for key, x in zip(other, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[key] = np.array(x.ids, np.uint32).tobytes()
+        return [found[key] for key in keys]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, and the end id."""
-        keys = [self._keys(text) for text in texts]
-        self.words.learn(set().union(*keys))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, found)) + self.end, np.uint32) for found in keys]
+        """The ids of each text, and the end id.
+
+        A part is known by what follows the space that begins it, or as it is after a NUL.
+        Arrow splits the texts and puts the parts' ids in a row, so Python handles each
+        distinct part once a call.
+        """
+        odd = {i: ["\0" + part for part in re.split(r"(?= \S)", text)] for i, text in enumerate(texts) if IRREGULAR(text)}
+        marked = pa.array(["\0" if i in odd else "\0" + text for i, text in enumerate(texts)], pa.large_string())
+        parts = pc.split_pattern(pc.replace_substring_regex(marked, r"(\pL)([.,;:!?])", "\\1 \0\\2"), " ")
+        places = parts.flatten().dictionary_encode()
+        keys = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.parts.learn({*keys}.union(*odd.values()))
+        flat = pa.array(map(self.parts.__getitem__, keys), pa.large_binary()).take(places.indices)
+        _, offsets, data = flat.buffers()
+        ends = np.frombuffer(offsets, np.int64)[parts.offsets.to_numpy()].tolist()
+        found = [self._ended(data[a:b]) for a, b in zip(ends, ends[1:])]
+        for i, own in odd.items():
+            found[i] = self._ended(b"".join(map(self.parts.__getitem__, own)))
+        return found
+
+    def _ended(self, ids: bytes | pa.Buffer) -> np.ndarray:
+        return np.frombuffer(b"".join((ids, self.end)), np.uint32)
 
 
 def limited_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
