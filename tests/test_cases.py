@@ -68,6 +68,20 @@ def test_gazetteer_overlaps_and_boundaries(spark):
                    (47, "Orla Vantrees", "X"), (64, "Halvern", "ORG")]
 
 
+def test_gazetteer_symbols_and_long_texts(spark):
+    # Texts made up for the test: names at every offset of a long text, and names of symbols.
+    names = ["€", "€€", "Halvern", "Halvern Institute", "(Orla) Vantrees", "R&D", "A", " "]
+    texts = ["buy € now", "€€€", "a€b €", "", "A", "R&D R&D2"]
+    texts += ["x" * shift + " Halvern Institute, (Orla) Vantrees €€ R&D 𝒳A A" * 40 for shift in (0, 3, 11)]
+    df = spark.createDataFrame([(str(i), "d", t) for i, t in enumerate([*texts, None])], "block_id string, doc_id string, text string")
+    gaz = spark.createDataFrame([(n, "X") for n in names] + [(None, "X")], "name string, category string")
+    got = sorted((r.block_id, r.start, r.entity) for r in E.gazetteer_mentions(df, "text", ["block_id", "doc_id"], gaz).collect())
+    expected = sorted(
+        (str(i), at, name) for i, t in enumerate(texts) for name in names if name.strip() for at in range(len(t))
+        if t.startswith(name, at) and not t[:at][-1:].isalnum() and not t[at + len(name):][:1].isalnum())
+    assert got == expected
+
+
 def test_clean_social_text(spark):
     df = spark.createDataFrame([("RT @ann: go #spark http://x.example/a",), ("START 10:30",), ("a @ b",)], "t string")
     assert [r[0] for r in df.select(clean_social_text(F.col("t"))).collect()] == ["  go spark ", "STA 1030", "a @ b"]

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from textflow.functions.text import ENTITY_RULES, TERM, WRAPPED_NAME_RULE, is_alnum_char
 from textflow.operators.common import sized_broadcast
 
+# What a gazetteer name is looked up by: a run of letters and digits, or one symbol.
+ANCHOR = TERM + r"|[^\p{L}\p{N}\s]"
+# Characters of a text in which names are looked up together.
+STRETCH = 400
+
 
 def regex_spans(df: DataFrame, text_col: str, pattern: str, keys: list[str]) -> DataFrame:
     """One row per match of ``pattern``: ``keys``, ``start`` and ``match``.
@@ -88,13 +93,15 @@ def wrapped_names(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
 
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
-    """Distinct ``(name, category)`` with the name's anchor: its first letter-or-digit run.
+    """Distinct ``(name, category)`` with the name's anchor, the token to look for in texts.
 
-    ``lead`` is the length of the text before the anchor. Names without any letter or
-    digit cannot sit between word boundaries on a run and are left out.
+    The anchor is the first run of letters and digits, or the first symbol of a name that
+    has none. ``lead`` is the length of the name before it. Empty and blank names name
+    nothing and are left out.
     """
     g = gazetteer.select("name", "category").distinct()
-    anchor = F.regexp_extract("name", TERM, 0)
+    run = F.regexp_extract("name", TERM, 0)
+    anchor = F.when(run != "", run).otherwise(F.regexp_extract("name", ANCHOR, 0))
     return g.select(
         "name", "category",
         anchor.alias("anchor"),
@@ -110,32 +117,39 @@ def gazetteer_mentions(df: DataFrame, text_col: str, keys: list[str], gazetteer:
     just before and after, if any, are not letters or digits. Overlapping and nested
     occurrences all count; a name under two categories gives two rows.
 
-    Plan: explode each text's word runs, equi-join them with the names' first runs
-    (the name list is broadcast after a size check), and confirm each candidate by a
-    substring comparison and the two boundary checks. Only candidates compute their
-    offset, by summing the lengths before them.
+    Plan: cut each text into stretches, explode their tokens, equi-join them with the
+    names' anchors (the name list is broadcast after a size check), and confirm each
+    candidate by a substring comparison and the two boundary checks. A stretch also holds
+    the character before it and as many after it as the longest name needs, so a name is
+    found whole in the stretch where it starts. The work on a token is bounded by the
+    stretch, however long the text.
     """
     names = sized_broadcast(gazetteer_names(gazetteer))
+    longest = gazetteer.agg(F.coalesce(F.max(F.length("name")), F.lit(0))).first()[0]
     text = F.col(text_col)
-    # Runs and the gaps between them are computed once, in their own projection.
-    split_text = df.where(text.isNotNull() & (text != "")).select(
-        *keys, text.alias("_text"),
-        F.regexp_extract_all(text, F.lit(TERM), 0).alias("_runs"),
-        F.split(text, TERM, -1).alias("_gaps"),
-    )
-    tokens = split_text.select(*keys, "_text", "_runs", "_gaps", F.posexplode("_runs").alias("_i", "anchor"))
-    cand = tokens.join(names, "anchor")
-    # Offset of run i: the gaps up to it and the runs before it, joined and measured.
+
+    def stretch(at: Column) -> Column:
+        first = F.greatest(at - 1, F.lit(0))
+        return F.struct(at.alias("at"), first.alias("first"),
+                        F.substring(text, first + 1, F.lit(STRETCH + longest + 2)).alias("text"))
+
+    stretches = df.where(text.isNotNull() & (text != "")).select(
+        *keys, F.explode(F.transform(F.sequence(F.lit(0), F.length(text) - 1, F.lit(STRETCH)), stretch)).alias("_s"))
+    # Tokens and the gaps between them are computed once, in their own projection.
+    split_text = stretches.select(
+        *keys, "_s", F.regexp_extract_all("_s.text", F.lit(ANCHOR), 0).alias("_runs"), F.split("_s.text", ANCHOR, -1).alias("_gaps"))
+    cand = split_text.select(*keys, "_s", "_runs", "_gaps", F.posexplode("_runs").alias("_i", "anchor")).join(names, "anchor")
+    # Offset of token i: the gaps up to it and the tokens before it, joined and measured.
     run_start = F.length(F.array_join(F.slice("_gaps", 1, F.col("_i") + 1), "")) + F.length(
         F.array_join(F.slice("_runs", 1, F.col("_i")), "")
     )
-    cand = cand.withColumn("start", (run_start - F.col("lead")).cast("int"))
-    end = F.col("start") + F.col("name_len")
-    before = F.when(F.col("start") > 0, F.substring(F.col("_text"), F.col("start"), F.lit(1))).otherwise(F.lit(""))
-    after = F.substring(F.col("_text"), end + 1, F.lit(1))
+    cand = cand.withColumn("_from", run_start - F.col("lead")).withColumn("start", (F.col("_s.first") + F.col("_from")).cast("int"))
+    before = F.when(F.col("_from") > 0, F.substring("_s.text", F.col("_from"), F.lit(1))).otherwise(F.lit(""))
+    after = F.substring("_s.text", F.col("_from") + F.col("name_len") + 1, F.lit(1))
     ok = (
-        (F.col("start") >= 0)
-        & (F.substring(F.col("_text"), F.col("start") + 1, F.col("name_len")) == F.col("name"))
+        (F.col("_from") >= 0)
+        & F.col("start").between(F.col("_s.at"), F.col("_s.at") + STRETCH - 1)
+        & (F.substring("_s.text", F.col("_from") + 1, F.col("name_len")) == F.col("name"))
         & ~is_alnum_char(before)
         & ~is_alnum_char(after)
     )
