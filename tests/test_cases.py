@@ -111,6 +111,8 @@ def test_news_page_fixture():
                '<div class="x-RichTextContainer">No paragraph here.</div><div class="x-RichTextContainer"><p>Three.</p></div>')
     parts = parse_page(article)
     assert parts["title"] == "Tea & toast" and "".join(parts["bodies"]) == "One.Two b.Three."
+    # Declarations that HTML doesn't know, made up for the test, don't end the page.
+    assert parse_page("<![x[ y ]><![=>" + article) == parts
 
 
 def test_messages_decode_and_round_trip(spark):
