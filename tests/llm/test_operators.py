@@ -127,6 +127,19 @@ def test_near_copies(documents, texts, nothing):
     assert near_dedup.group_near_copies(nothing).count() == 0
 
 
+def test_near_copies_of_long_texts(spark):
+    rng = random.Random(8)
+    rows = []
+    for n in (5_000, 10_000, 20_000) * 6:
+        words = [f"w{rng.randrange(10**9)}" for _ in range(n + 4)]
+        edited = list(words)
+        for i in range(int(0.15 * n / 1.85 / 5)):  # each changes five shingles: 0.85 are shared, and hardly more
+            edited[10 * i + 5] = "new"
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(edited))]
+    groups = by_id(near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 0.85))
+    assert {k: row.component_id for k, row in groups.items()} == {k: k // 2 * 2 for k, _ in rows}
+
+
 def test_repeated_passages(documents, texts, nothing):
     first = {}
     for k, text in texts.items():

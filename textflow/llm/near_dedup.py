@@ -117,6 +117,15 @@ def _candidates(similarity: float):
     """Buckets to pairs that may be linked."""
     apart = (1 - similarity) / (1 + similarity)  # most of both sets that may differ
 
+    def samples_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Most of both samples that is expected to differ in a linked pair, from the sets' sizes.
+
+        A part's samples are equal if the smallest shingle of the union is in both sets. So this
+        is ``apart`` while each shingle has a part for itself, and 1 - similarity in large sets.
+        """
+        union = (one + other) / (1 + similarity)
+        return 1 + 2 * similarity * np.expm1(-union / PARTS) / -(np.expm1(-one / PARTS) + np.expm1(-other / PARTS))
+
     def pairs_of(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = bucket["class"].to_numpy()
         n, band = len(ids), int(bucket["band"][0].as_py())
@@ -135,7 +144,8 @@ def _candidates(similarity: float):
             both = sampled[rows, None] + sampled[None, :]
             missing = 1 - both / (sizes[rows, None] + sizes[None, :])
             error = np.exp(2 * gap / BITS) * np.sqrt(np.minimum(2 * gap**2 / BITS, BITS / 4) + gap * missing + 0.25)
-            near = (gap - 4 * error <= apart * both) & (np.arange(n)[None, :] > rows[:, None])
+            most = samples_apart(sizes[rows, None], sizes[None, :]) * both
+            near = (gap - 4 * error <= most) & (np.arange(n)[None, :] > rows[:, None])
             if cross:
                 near &= side[rows, None] != side[None, :]
             i, j = np.nonzero(near)
