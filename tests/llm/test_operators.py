@@ -217,6 +217,27 @@ def test_word_piece_counts(documents, texts, nothing):
     assert word_pieces.count_pieces(nothing, counter).count() == 0
 
 
+def test_word_pieces_spell_every_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    begin, inside, spell_bytes = word_pieces.piece_vocabulary(path)
+    counter, known = word_pieces.PieceCounter(begin, inside, spell_bytes), set(inside)
+
+    def greedy(rest: str) -> int:
+        n = 0
+        while rest:
+            size = next((k for k in range(len(rest), 0, -1) if rest[:k] in known), 0)
+            n += 1 if size else len(rest[0].encode())
+            rest = rest[size or 1:]
+        return n
+
+    rng = random.Random(4)
+    letters = sorted(set().union(*inside)) + list("0123456789ñßαβ\U0001F9FF\u1200▁") * 50
+    words = ["the", "2024", "31415926535", "ñandú", "\U0001F9FF", "a\U0001F9FFb", "x▁y", "▁", *(
+        "".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(3000))]
+    assert [counter.count(word) for word in words] == [greedy("▁" + word) for word in words]
+    assert counter.count("31415926535") > 5 and counter.count("\U0001F9FF") == 5
+
+
 def test_token_files_round_trip(spark, documents, texts, nothing):
     from tokenizers import Tokenizer
 

@@ -22,23 +22,32 @@ from textflow.llm.memo import Memo
 MARKER = "▁"
 
 
-def piece_vocabulary(path: str) -> tuple[list[str], list[str]]:
-    """The pieces of a SentencePiece file that begin a word, and those that continue one."""
+def piece_vocabulary(path: str) -> tuple[list[str], list[str], bool]:
+    """The pieces of a SentencePiece file that begin a word (without their marker), those
+    that continue one, and whether it has a piece for every byte.
+
+    The lone marker begins a word as the empty piece. A marker inside a word was written there.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     pieces = [model.id_to_piece(i) for i in ids
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    begin = [piece[1:] for piece in pieces if piece.startswith(MARKER) and MARKER not in piece[1:]]
-    return [p for p in begin if p], [piece for piece in pieces if MARKER not in piece]
+    return [p[1:] for p in pieces if p.startswith(MARKER)], pieces, sum(map(model.is_byte, ids)) == 256
 
 
 class PieceCounter:
-    """Greedy longest-match counting over a fixed vocabulary."""
+    """Greedy longest-match counting over a fixed vocabulary.
+
+    With the empty piece in ``begin``, a word that no other piece begins is that piece and
+    continuation pieces. With ``spell_bytes``, a character without a piece counts as its UTF-8 bytes.
+    """
 
-    def __init__(self, begin: Iterable[str], inside: Iterable[str]):
+    def __init__(self, begin: Iterable[str], inside: Iterable[str], spell_bytes: bool = False):
         # Node 0 begins a word, node 1 continues one.
         self.children: list[dict[str, int]] = [{}, {}]
-        whole = set()
+        self.spell_bytes = spell_bytes
+        begin, inside = set(begin), set(inside)
+        whole: dict[int, int] = {}  # nodes that end a piece, and how many pieces they stand for
         for root, pieces in ((0, begin), (1, inside)):
             for piece in pieces:
                 node = root
@@ -47,16 +56,25 @@ class PieceCounter:
                         self.children[node][letter] = len(self.children)
                         self.children.append({})
                     node = self.children[node][letter]
-                whole.add(node)
+                if piece:
+                    whole[node] = 1
+        if spell_bytes:
+            for letter in set().union(*begin, *inside) - inside:
+                node = self.children[1].setdefault(letter, len(self.children))
+                if node == len(self.children):
+                    self.children.append({})
+                whole[node] = len(letter.encode())
         #: Where to go on when no child fits (-1: the word can't be cut), and pieces done.
         self.fallback, self.done = [-1] * len(self.children), [0] * len(self.children)
+        if "" in begin:
+            self.fallback[0], self.done[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             parent = queue.popleft()
             for letter, node in self.children[parent].items():
                 queue.append(node)
                 if node in whole:
-                    self.fallback[node], self.done[node] = 1, 1
+                    self.fallback[node], self.done[node] = 1, whole[node]
                     continue
                 back, done = self.fallback[parent], self.done[parent]
                 while back >= 0 and letter not in self.children[back]:
@@ -73,11 +91,15 @@ class PieceCounter:
         children, fallback, done = self.children, self.fallback, self.done
         for letter in word:
             while letter not in children[node]:
+                if node == 1 and self.spell_bytes:
+                    n += len(letter.encode())
+                    break
                 n += done[node]
                 node = fallback[node]
                 if node < 0:
                     return 1
-            node = children[node][letter]
+            else:
+                node = children[node][letter]
         while node != 1:
             n += done[node]
             node = fallback[node]
