@@ -198,6 +198,25 @@ def test_main_text(spark):
     assert found[3] == found[4] == found[5] == ""
 
 
+@pytest.fixture(scope="module")
+def page_weights(spark, data_root):
+    return html_text.count_marked(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+
+
+def test_main_text_of_unmarked_pages(page_weights):
+    # Made-up pages, with another template than those that the weights come from.
+    def text(words: int, name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(words))
+
+    blocks = [("div", text(30, "a")), ("div", text(12, "b")), *(("li", text(2, f"c{i}x")) for i in range(40)),
+              ("div", text(25, "d")), ("p", "<a href=/x>" + text(9, "e") + "</a> " + text(10, "f")), ("div", text(40, "g"))]
+    links = "".join(f"<div><a href=/{i}>Topic {i}</a></div>" for i in range(12))
+    article = "".join(f"<{tag}>{content}</{tag}>" for tag, content in blocks)
+    plain = [re.sub("<.*?>", "", content) for _, content in blocks]
+    page = f"<body><div>{links}</div><div>{article}</div><div>{links}</div></body>"
+    assert html_text.main_text(page, page_weights).split("\n\n") == plain
+
+
 def test_word_piece_counts(documents, texts, nothing):
     begin, inside = {"a", "ab", "abc", "b", "c", "d", "e", "é", "one"}, {"a", "b", "bc", "bcd", "c", "d", "e", "é", "ede"}
 

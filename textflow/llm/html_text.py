@@ -1,22 +1,23 @@
 """Finding the main text of web pages.
 
-A page is a sequence of words and tags. Words score positive and tags negative, so a run
-of prose scores high and a menu, with a tag or more for each word, scores low; the best
-contiguous run is the article. One pass finds it, as the best run that ends at a token
-either extends the one before or starts anew.
-
-The weights come from pages that mark their own article: a word counts as much as words
-in the same kind of element are found inside such marks, and a tag costs more the more
-often it is found outside. Elements that say what they are (menus, forms, adverts,
-comments and the like) are left out of the run's text.
+A page is a sequence of blocks of text. Words score positive and blocks that are mostly
+links, as in menus, negative; the best contiguous run of blocks is the article. One pass
+finds it, as the best run that ends at a block either extends the one before or starts anew.
+Short blocks without links, such as the items of a list, never count against a run.
+
+The weights come from pages that mark their own article: they say how much likelier a block
+is inside such marks than outside. They know a block only by its words and links, not by its
+elements, so they hold for pages of other templates. Elements that say what they are (menus,
+forms, adverts, comments and the like) are left out of the run's text.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -46,6 +47,14 @@ ASIDE_NAMES = frozenset(
     " subscribe taboola toolbar widget".split())
 MARKS = frozenset(["article", "main"])
 MARK_NAMES = frozenset(["articlebody", "main"])
+HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
+
+#: Blocks assumed besides those counted, so that a few pages can't mislead: their number,
+#: and the words of each in an article and outside.
+ASSUMED, ARTICLE_WORDS, OTHER_WORDS = 10, 20, 2
+#: At least this share of an article's blocks, and of others, is taken to be mostly links, and
+#: at least this share not: one template's habits say little about another's.
+LEAST_SHARE = 0.05
 
 
 def _names(attributes: str) -> tuple[set[str], set[str]]:
@@ -54,25 +63,48 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
     return whole, {part for name in whole for part in re.split(r"[-_]+", name)}
 
 
-def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
-    """The tokens of a page: kind, value, whether in an aside, whether in a marked article.
+class Token(NamedTuple):
+    """A tag's name, or a text, and what it is inside of."""
+
+    is_tag: bool
+    value: str
+    aside: bool
+    marked: bool
+    linked: bool
+
+
+class Block(NamedTuple):
+    """A block's text, and how many of its words are in links."""
+
+    text: str
+    words: int
+    linked: int
+
+
+class Weights(NamedTuple):
+    """What a block's words and links add to the score of a run."""
 
-    Kinds are ``tag``, with the tag's name, and ``text``, with the name of the innermost
-    open element before a line break (``\\n``) and the text.
-    """
-    tokens, stack = [], [("", False, False)]
+    word: float
+    mostly_links: float
+
+    def score(self, block: Block) -> float:
+        return self.word * block.words + self.mostly_links * (2 * block.linked > block.words)
+
+
+def read_page(page: str) -> list[Token]:
+    """The tags and texts of a page: whether in an aside, in a marked article, in a link."""
+    tokens, stack = [], [("", False, False, False)]
     for found in TOKEN.finditer(page):
         if (text := found["text"]) is not None:
-            name, aside, marked = stack[-1]
-            tokens.append(("text", f"{name}\n{html.unescape(text)}", aside, marked))
+            tokens.append(Token(False, html.unescape(text), *stack[-1][1:]))
             continue
         if found["tag"] is None:
             continue
-        name, aside, marked = found["tag"].lower(), *stack[-1][1:]
+        name, aside, marked, linked = found["tag"].lower(), *stack[-1][1:]
         if found["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
-                aside, marked = stack[depth][1:]
+                aside, marked, linked = stack[depth][1:]
                 del stack[depth:]
         elif name not in EMPTY:
             if name in ("p", "li") and stack[-1][0] == name:
@@ -82,74 +114,90 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
             aside = (
                 aside or name in ASIDE or name == "header" and not marked
                 or bool(parts & ASIDE_NAMES) and name not in ("html", "body", "main"))
-            stack.append((name, aside, marked))
-        tokens.append(("tag", name, aside, marked))
+            linked = linked or name == "a" and bool(HREF.search(found["attributes"]))
+            stack.append((name, aside, marked, linked))
+        tokens.append(Token(True, name, aside, marked, linked))
     return tokens
 
 
-def count_marked(pages: DataFrame, column: str = "html") -> dict[tuple[str, str], float]:
-    """For each kind of token, its share inside marked articles, from pages that have one."""
+def blocks_of(tokens: list[Token], texts: list[bool]) -> list[Block]:
+    """The blocks that hold words, from the tokens chosen by ``texts``."""
+    blocks, parts, words, linked = [], [], 0, 0
+    for token, chosen in zip([*tokens, Token(True, "p", False, False, False)], [*texts, False]):
+        if not token.is_tag:
+            if chosen:
+                n = len(token.value.split())
+                parts.append(token.value)
+                words += n
+                linked += n * token.linked
+        elif token.value in BLOCKS:
+            if words:
+                blocks.append(Block(" ".join("".join(parts).split()), words, linked))
+            parts, words, linked = [], 0, 0
+        elif token.value in ("br", "td", "th"):
+            parts.append(" ")
+    return blocks
+
+
+def count_marked(pages: DataFrame, column: str = "html") -> Weights:
+    """Weights from the blocks inside and outside marked articles, of pages that have one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, all_tokens = Counter(), Counter()
+        totals = {True: [0, 0, 0], False: [0, 0, 0]}
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 tokens = read_page(page)
-                if not any(marked for *_, marked in tokens):
+                if not any(token.marked for token in tokens):
                     continue
-                for kind, value, _, marked in tokens:
-                    name, _, text = value.partition("\n")
-                    n = len(text.split()) if kind == "text" else 1
-                    all_tokens[kind, name] += n
-                    inside[kind, name] += n * marked
-        keys = list(all_tokens)
+                for inside, total in totals.items():
+                    texts = [t.marked and not t.aside if inside else not t.marked for t in tokens]
+                    for block in blocks_of(tokens, texts):
+                        total[0] += 1
+                        total[1] += block.words
+                        total[2] += 2 * block.linked > block.words
         yield pa.RecordBatch.from_pydict(
-            {"kind": [k for k, _ in keys], "name": [n for _, n in keys],
-             "inside": [inside[k] for k in keys], "n": [all_tokens[k] for k in keys]},
-            pa.schema([("kind", pa.string()), ("name", pa.string()), ("inside", pa.int64()), ("n", pa.int64())]))
+            {"inside": list(totals), **{name: [total[i] for total in totals.values()]
+                                        for i, name in enumerate(("blocks", "words", "links"))}})
+
+    partial = pages.select(F.coalesce(F.col(column), F.lit(""))).mapInArrow(
+        count, "inside boolean, blocks long, words long, links long")
+    totals = {inside: counts for inside, *counts in partial.groupBy("inside").agg(
+        F.sum("blocks"), F.sum("words"), F.sum("links")).collect()}  # two rows
 
-    known = [*BLOCKS, *EMPTY, *"a b i em strong span td th code q u small sup sub font time cite".split()]
-    partial = pages.select(F.coalesce(F.col(column), F.lit(""))).mapInArrow(count, "kind string, name string, inside long, n long")
-    totals = partial.where(F.col("name").isin(known)).groupBy("kind", "name").agg(F.sum("inside"), F.sum("n"))
-    return {(kind, name): (inside + 1) / (n + 2) for kind, name, inside, n in totals.collect()}  # one row for each tag
+    def rates(inside: bool, assumed_words: int) -> tuple[float, float]:
+        blocks, words, links = totals.get(inside, (0, 0, 0))
+        share = (links + ASSUMED * (not inside)) / (blocks + ASSUMED)
+        return (words + ASSUMED * assumed_words) / (blocks + ASSUMED), min(max(share, LEAST_SHARE), 1 - LEAST_SHARE)
 
+    (long, links), (short, other_links) = rates(True, ARTICLE_WORDS), rates(False, OTHER_WORDS)
+    long = max(long, 2 * short)
+    # Log likelihood ratios, with the number of words in a block distributed geometrically.
+    return Weights(math.log(long / (1 + long)) - math.log(short / (1 + short)),
+                   math.log((1 + short) / (1 + long)) + min(0.0, math.log(links / other_links)))
 
-def main_text(page: str, shares: dict[tuple[str, str], float]) -> str:
+
+def main_text(page: str, weights: Weights) -> str:
     """The article of a page: blocks in page order, with an empty line between them."""
     tokens = read_page(page)
-    has_mark = any(marked and not aside for _, _, aside, marked in tokens)
+    has_mark = any(token.marked and not token.aside for token in tokens)
+    blocks = blocks_of(tokens, [not t.aside and (t.marked or not has_mark) for t in tokens])
     best, best_run, score, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, value, aside, marked) in enumerate(tokens):
-        name, _, text = value.partition("\n")
-        if kind == "tag":
-            score -= 0.5 + 4 * (1 - shares.get((kind, name), 0.5))
-        elif not aside and (marked or not has_mark):
-            score += len(text.split()) * (1.0 if marked else 0.1 + shares.get((kind, name), 0.5))
+    for i, block in enumerate(blocks):
+        score += weights.score(block)
         if score <= 0:
             score, start = 0.0, i + 1
         elif score > best:
             best, best_run = score, (start, i + 1)
     if has_mark:  # the page itself says where its article starts and ends
-        inside = [i for i, token in enumerate(tokens) if token[3]]
-        best_run = (min(best_run[0], inside[0]), max(best_run[1], inside[-1] + 1))
-    blocks = [""]
-    for kind, value, aside, marked in tokens[slice(*best_run)]:
-        name, _, text = value.partition("\n")
-        if kind == "tag":
-            if name in BLOCKS:
-                blocks.append("")
-            elif name in ("br", "td", "th"):
-                blocks[-1] += " "
-        elif not aside and (marked or not has_mark):
-            blocks[-1] += text
-    return "\n\n".join(block for text in blocks if (block := " ".join(text.split())))
-
-
-def page_text(shares: dict[tuple[str, str], float], column: str = "html") -> Column:
+        best_run = (0, len(blocks))
+    return "\n\n".join(block.text for block in blocks[slice(*best_run)])
+
+
+def page_text(weights: Weights, column: str = "html") -> Column:
     """The main text of an HTML column; empty for null, empty and text-free pages."""
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, shares) for page in pages], dtype=object)
+        return pd.Series([main_text(page, weights) for page in pages], dtype=object)
 
     return extract(F.coalesce(F.col(column), F.lit("")))

@@ -43,8 +43,8 @@ def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every fetched page."""
     pages = load(spark, tables_dir, "pages")
-    shares = html_text.count_marked(pages)
-    found = pages.select("page_id", "url", html_text.page_text(shares).alias("text"))
+    weights = html_text.count_marked(pages)
+    found = pages.select("page_id", "url", html_text.page_text(weights).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
