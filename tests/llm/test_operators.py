@@ -217,6 +217,17 @@ def test_main_text_of_unmarked_pages(page_weights):
     assert html_text.main_text(page, page_weights).split("\n\n") == plain
 
 
+def test_main_text_outside_the_marked_article(page_weights):
+    # Made-up pages: one marks only a teaser, the other its article, whose headings are links.
+    menu = "".join(f"<div><a href=/{i}>Topic {i}</a></div>" for i in range(12))
+    story = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    divs = "".join(f"<div>{text}</div>" for text in story)
+    teaser = f"<body><article><a href=/t>Read this too</a></article>{menu}<div>{divs}</div>{menu}"
+    assert html_text.main_text(teaser, page_weights).split("\n\n") == story
+    marked = f"<body>{menu}<article><h1><a href=/s>Story</a></h1>{divs}<h2><a href=/e>End</a></h2></article>{menu}"
+    assert html_text.main_text(marked, page_weights).split("\n\n") == ["Story", *story, "End"]
+
+
 def test_word_piece_counts(documents, texts, nothing):
     begin, inside = {"a", "ab", "abc", "b", "c", "d", "e", "é", "one"}, {"a", "b", "bc", "bcd", "c", "d", "e", "é", "ede"}
 

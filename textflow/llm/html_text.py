@@ -7,7 +7,9 @@ Short blocks without links, such as the items of a list, never count against a r
 
 The weights come from pages that mark their own article: they say how much likelier a block
 is inside such marks than outside. They know a block only by its words and links, not by its
-elements, so they hold for pages of other templates. Elements that say what they are (menus,
+elements, so they hold for pages of other templates. Where a page marks an article, the marked
+words count double and their links not against them; but the run decides, as a page may mark
+no more than a teaser. Elements that say what they are (menus,
 forms, adverts, comments and the like) are left out of the run's text.
 """
 
@@ -74,11 +76,12 @@ class Token(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A block's text, and how many of its words are in links."""
+    """A block's text, and how many of its words are in links and in a marked article."""
 
     text: str
     words: int
     linked: int
+    marked: int
 
 
 class Weights(NamedTuple):
@@ -88,6 +91,8 @@ class Weights(NamedTuple):
     mostly_links: float
 
     def score(self, block: Block) -> float:
+        if 2 * block.marked > block.words:
+            return 2 * self.word * block.words
         return self.word * block.words + self.mostly_links * (2 * block.linked > block.words)
 
 
@@ -122,7 +127,7 @@ def read_page(page: str) -> list[Token]:
 
 def blocks_of(tokens: list[Token], texts: list[bool]) -> list[Block]:
     """The blocks that hold words, from the tokens chosen by ``texts``."""
-    blocks, parts, words, linked = [], [], 0, 0
+    blocks, parts, words, linked, marked = [], [], 0, 0, 0
     for token, chosen in zip([*tokens, Token(True, "p", False, False, False)], [*texts, False]):
         if not token.is_tag:
             if chosen:
@@ -130,10 +135,11 @@ def blocks_of(tokens: list[Token], texts: list[bool]) -> list[Block]:
                 parts.append(token.value)
                 words += n
                 linked += n * token.linked
+                marked += n * token.marked
         elif token.value in BLOCKS:
             if words:
-                blocks.append(Block(" ".join("".join(parts).split()), words, linked))
-            parts, words, linked = [], 0, 0
+                blocks.append(Block(" ".join("".join(parts).split()), words, linked, marked))
+            parts, words, linked, marked = [], 0, 0, 0
         elif token.value in ("br", "td", "th"):
             parts.append(" ")
     return blocks
@@ -179,8 +185,7 @@ def count_marked(pages: DataFrame, column: str = "html") -> Weights:
 def main_text(page: str, weights: Weights) -> str:
     """The article of a page: blocks in page order, with an empty line between them."""
     tokens = read_page(page)
-    has_mark = any(token.marked and not token.aside for token in tokens)
-    blocks = blocks_of(tokens, [not t.aside and (t.marked or not has_mark) for t in tokens])
+    blocks = blocks_of(tokens, [not token.aside for token in tokens])
     best, best_run, score, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(blocks):
         score += weights.score(block)
@@ -188,8 +193,6 @@ def main_text(page: str, weights: Weights) -> str:
             score, start = 0.0, i + 1
         elif score > best:
             best, best_run = score, (start, i + 1)
-    if has_mark:  # the page itself says where its article starts and ends
-        best_run = (0, len(blocks))
     return "\n\n".join(block.text for block in blocks[slice(*best_run)])
 
 
