@@ -1,12 +1,9 @@
 """Removing passages that an earlier document already holds.
 
-The method is a relative Lempel-Ziv parse. All phrases (runs of ``phrase_words`` words)
-of the corpus form the reference, indexed in blocks by content. Each document is read
-left to right against every block: a factor begins at a phrase that also starts in a
-document with a smaller id and is extended while each next phrase does too. A factor may
-change its source on the way; as every phrase is looked up by itself, those across such
-a boundary are checked like all others. Factors are at least one phrase long by
-construction, and the words they cover are the duplicate spans.
+All phrases (runs of ``phrase_words`` words) of the corpus are indexed by their hash, in
+blocks by content. A phrase that also occurs in a document with a smaller id is a repeat.
+Each phrase is looked up by itself, so a passage may change its source on the way.
+Neighbouring repeats are joined, and the words they cover are the duplicate spans.
 
 Phrases travel in short runs. Those that share their smallest inner ``SEED_WORDS``-word
 hash stand side by side in a text, and equal phrases have equal seeds wherever they
@@ -109,7 +106,7 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 def _repeated_spans(phrase_words: int):
-    """Blocks of the index to the factors found in them."""
+    """Blocks of the index to the repeated spans found in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in key_runs(batches, "block"):
@@ -135,7 +132,7 @@ def _repeated_spans(phrase_words: int):
                 earlier[order] = holder[order] > np.repeat(least, np.diff(np.append(heads, len(ranked))))
                 run_of = np.repeat(np.arange(len(doc)), length)
                 at = np.arange(len(hashes)) - np.repeat(np.cumsum(length) - length, length) + first[run_of]
-                # Neighbouring phrases of a run make one factor.
+                # Neighbouring phrases of a run make one span.
                 hit = np.flatnonzero(earlier)
                 if len(hit):
                     new = np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(run_of[hit]) > 0)])
