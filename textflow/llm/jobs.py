@@ -7,12 +7,14 @@ spans and files themselves come from the operators' own functions.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.llm import (
-    exact_dedup, html_text, id_files, mixing, near_dedup, quality, substring_dedup, toxicity, unigram, word_pieces,
+    exact_dedup, html_text, id_files, manifest, mixing, near_dedup, near_vectors, quality, substring_dedup, toxicity, unigram,
+    vector_codes, word_pieces,
 )
 from textflow.sources.tables import load
 
@@ -98,3 +100,33 @@ def unigram_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document as the likeliest pieces, and whether they decode to its text."""
     model = unigram.UnigramModel.load(tokenizer_file("piece_bpe_32k.model"))
     return unigram.encode_documents(load(spark, tables_dir, "documents"), model)
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as the numbers of its parts' nearest codebook entries, and what that loses."""
+    coded = vector_codes.compress(load(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    return vector_codes.with_label_errors(coded.rows).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_sha256(coded.codebooks)).alias("codebooks_sha256"))
+
+
+def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proofs that all documents are in the dataset, checked after one in three was changed.
+
+    The change turns the capital letters A to Z of a text into small ones.
+    """
+    documents = load(spark, tables_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifest.prove(documents.select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("group"), digest(F.col("text")).alias("leaf"),
+        F.when(changed, digest(lowered)).alias("claim"))).withColumnRenamed("id", "doc_id")
+
+
+def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which vectors have a cosine of at least 0.9, directly or through others."""
+    return near_vectors.group_near_vectors(load(spark, tables_dir, "embeddings"), similarity=0.9)
