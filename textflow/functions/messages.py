@@ -7,7 +7,9 @@ only when its key is present with exactly that name and its value is a JSON stri
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON allows these four white-space characters around a value.
@@ -20,6 +22,11 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_object(value: Column) -> Column:
     """The value as a variant JSON object; null when unreadable.
 
@@ -27,12 +34,15 @@ def parse_object(value: Column) -> Column:
     or a JSON value that is not an object.
     """
     text = value_text(value)
+
+    def only_object(pair: Column) -> Column:
+        parsed = F.try_variant_get(pair, "$[0]", "variant")
+        alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(alone & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+
     # As the first of exactly two elements, the text can't be followed by anything else.
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    parsed = F.try_variant_get(pair, "$[0]", "variant")
-    alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(text.rlike(_OBJECT_TEXT) & alone & is_object, parsed)
+    return F.when(text.rlike(_OBJECT_TEXT), once(pair, only_object))
 
 
 def _path(key: str) -> str:
@@ -42,16 +52,19 @@ def _path(key: str) -> str:
 
 def string_field(obj: Column, key: str) -> Column:
     """Field ``key`` of a parsed object when it is a JSON string, else null."""
-    field = F.try_variant_get(obj, _path(key), "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(obj, _path(key), "string"))
+    return once(F.try_variant_get(obj, _path(key), "variant"), lambda field: F.when(
+        F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string")))
+
 
+def read_fields(records: DataFrame, keys: Iterable[str], name: str = "_read") -> DataFrame:
+    """Records with a struct column: ``readable``, and ``fields``, the keys' strings by number.
 
-def has_string_fields(obj: Column, keys) -> Column:
-    """True when every key holds a non-null string; false for an unreadable value."""
-    cond = obj.isNotNull()
-    for key in keys:
-        cond = cond & string_field(obj, key).isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    Each message is parsed a single time. The struct goes through ``explode``, so that a later
+    filter on it is not moved below and made to parse again.
+    """
+    read = once(parse_object(F.col("value")), lambda obj: F.struct(
+        obj.isNotNull().alias("readable"), F.array(*[string_field(obj, key) for key in keys]).alias("fields")))
+    return records.withColumn(name, F.explode(F.array(read)))
 
 
 def encode_object(keep_nulls: bool = False, **fields: Column) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textflow.functions.messages import has_string_fields, parse_object, string_field, value_text
+from textflow.functions.messages import read_fields, value_text
 from textflow.schemas import TOPIC_FIELDS
 
 UNREADABLE = "unreadable"
@@ -18,15 +18,14 @@ OFFSET_BLOCK = 1 << 20
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Typed fields of every record by its topic's schema; ``parsed`` marks readable ones."""
-    obj = parse_object(F.col("value"))
-    topic = F.col("topic")
+    keys = ["docId", "docID", "filename", "entity", "category", "id", "content"]
 
-    def field(topic_name: str, key: str):
-        return F.when(topic == topic_name, string_field(F.col("_obj"), key))
+    def field(topic: str, key: str) -> Column:
+        return F.when(F.col("topic") == topic, F.col("_read.fields")[keys.index(key)])
 
-    return records.withColumn("_obj", obj).select(
+    return read_fields(records, keys).select(
         "topic", "partition", "offset", "ts",
-        F.col("_obj").isNotNull().alias("parsed"),
+        F.col("_read.readable").alias("parsed"),
         F.coalesce(field("new-document", "docId"), field("ner-finished", "docID")).alias("doc_id"),
         field("new-document", "filename").alias("filename"),
         field("ner-finished", "entity").alias("entity"),
@@ -36,16 +35,24 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _complete(keys: list[str], required) -> Column:
+    """Whether all required keys of a record read with ``keys`` hold strings."""
+    found = F.col("_read.readable")
+    for key in required:
+        found = found & F.col("_read.fields")[keys.index(key)].isNotNull()
+    return found
+
+
 def with_fields(records: DataFrame, keys, valid_keys=None) -> DataFrame:
     """Records with ``keys`` decoded as string columns and ``valid``: required keys present.
 
     ``valid_keys`` (default: all of ``keys``) must each hold a non-null JSON string.
     """
     required = list(valid_keys if valid_keys is not None else keys)
-    out = records.withColumn("_obj", parse_object(F.col("value")))
-    for key in keys:
-        out = out.withColumn(key, string_field(F.col("_obj"), key))
-    return out.withColumn("valid", has_string_fields(F.col("_obj"), required)).drop("_obj")
+    every = list(dict.fromkeys([*keys, *required]))
+    return read_fields(records, every).select(
+        *records.columns, *[F.col("_read.fields")[every.index(key)].alias(key) for key in keys],
+        _complete(every, required).alias("valid"))
 
 
 def valid_mentions(records: DataFrame) -> DataFrame:
@@ -60,19 +67,12 @@ def valid_mentions(records: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(required) -> "F.Column":
-    """'unreadable', 'missing field' or null for the current row's ``value``."""
-    obj = parse_object(F.col("value"))
-    return F.when(obj.isNull(), F.lit(UNREADABLE)).when(
-        ~has_string_fields(obj, required), F.lit(MISSING_FIELD)
-    )
-
-
 def split_rejects(records: DataFrame, required) -> DataFrame:
     """Every record with ``accepted``, its ``reason`` and the raw text of its value."""
-    return records.select(
+    keys = list(required)
+    return read_fields(records, keys).select(
         "topic", "partition", "offset", "ts", "value",
-        reject_reason(required).alias("reason"),
+        F.when(~F.col("_read.readable"), F.lit(UNREADABLE)).when(~_complete(keys, keys), F.lit(MISSING_FIELD)).alias("reason"),
         value_text(F.col("value")).alias("raw"),
     ).withColumn("accepted", F.col("reason").isNull())
 
@@ -87,16 +87,15 @@ def reject_rows(split: DataFrame, stage: str) -> DataFrame:
 
 def health_reasons(records: DataFrame) -> DataFrame:
     """Per record: 'null value', 'not json', 'missing field' or 'ok', by its topic's keys."""
-    obj = parse_object(F.col("value"))
+    required = {"new-document": ("docId", "filename"), "ner-finished": ("docID", "entity", "category"), "sentiment-ready": ("id",)}
+    keys = [key for own in required.values() for key in own]
     missing = F.lit(False)
-    for topic, keys in (("new-document", ("docId", "filename")),
-                        ("ner-finished", ("docID", "entity", "category")),
-                        ("sentiment-ready", ("id",))):
-        missing = missing | ((F.col("topic") == topic) & ~has_string_fields(F.col("_obj"), keys))
-    return records.withColumn("_obj", obj).select(
+    for topic, own in required.items():
+        missing = missing | ((F.col("topic") == topic) & ~_complete(keys, own))
+    return read_fields(records, keys).select(
         "topic", "partition", "offset",
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col("_obj").isNull(), F.lit("not json"))
+        .when(~F.col("_read.readable"), F.lit("not json"))
         .when(missing, F.lit(MISSING_FIELD))
         .otherwise(F.lit("ok")).alias("reason"),
     )
@@ -107,24 +106,6 @@ def reject_report(records: DataFrame) -> DataFrame:
     return health_reasons(records).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """One row per (topic, byte-equal value): the earliest copy and the group size.
-
-    The earliest copy is the smallest (ts, partition, offset). Grouping on a SHA-256
-    of the value keeps the shuffle key small; the aggregation is partial per task, so
-    a payload repeated across a third of the log still costs one row per task.
-    """
-    return (
-        records.where(F.col("value").isNotNull())
-        .groupBy("topic", F.sha2(F.col("value"), 256).alias("_digest"), F.octet_length("value").alias("_len"))
-        .agg(
-            F.min(F.struct("ts", "partition", "offset")).alias("_first"),
-            F.count(F.lit(1)).alias("n_copies"),
-        )
-        .select("topic", "_first.partition", "_first.offset", "_first.ts", "n_copies")
-    )
-
-
 def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Records whose ts is below the largest ts of earlier offsets in their log partition.
 

@@ -49,11 +49,6 @@ def late_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.late_records(_records(spark, tables_dir))
 
 
-def dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first copy of each distinct payload per topic, with the number of copies."""
-    return MS.first_copies(_records(spark, tables_dir))
-
-
 def _field(key: str, topic: str) -> str:
     return f"CASE WHEN topic = '{topic}' AND json_type(v, '$.{key}') = 'VARCHAR' THEN json_extract_string(v, '$.{key}') END"
 
