@@ -50,7 +50,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.uint32).tobytes()
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.parts = Memo(self._ask, 1_300_000)
+        self.parts = Memo(self._ask, 100_000_000)
 
     def _ask(self, keys: list[str]) -> list[bytes]:
         # Plain words are asked for in one text with line breaks between them, which the
@@ -65,9 +65,11 @@ class TextEncoder:
             flat = ids.tobytes()
             found.update(zip(some, (flat[a: b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
         other = [key for key in keys if not found[key]]
-        texts = [key[1:] if key[:1] == "\0" else " " + key for key in other]
-        for key, x in zip(other, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found[key] = np.array(x.ids, np.uint32).tobytes()
+        for start in range(0, len(other), 2000):
+            some = other[start: start + 2000]
+            texts = [key[1:] if key[:1] == "\0" else " " + key for key in some]
+            for key, x in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found[key] = np.array(x.ids, np.uint32).tobytes()
         return [found[key] for key in keys]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -179,8 +181,8 @@ def _tokenized(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, at = kept((tokenizer_json, end_id), lambda: TextEncoder(tokenizer_json, end_id)), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                rows = batch.slice(start, 250)
                 # High and low halves stand apart, as they compress better so.
                 ids = [x.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
                        for x in encoder.encode(rows.column("text").to_pylist())]

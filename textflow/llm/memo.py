@@ -3,26 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from sys import getsizeof
+
+#: What a key takes in the table besides itself and its value, in bytes.
+ENTRY = 110
 
 
 class Memo(dict):
     """Values by key. ``learn`` adds the keys that are new; then they can be looked up.
 
-    Corpora repeat their words, so encoders look most of them up here. A full table goes
-    back to the keys that came first, which are the frequent ones for the most part; so it
-    holds ``limit`` keys and those of one call at most, whatever the corpus.
+    Corpora repeat their words, so encoders look most of them up here. The table holds about
+    ``limit`` bytes, and what one call adds. When it is full, it goes back to the keys that
+    came first, which are the frequent ones for the most part. Keys of over ``longest``
+    characters, as texts without spaces make them, seldom come again: they stay for one
+    call only.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 600_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 64_000_000, longest: int = 48):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
+        self.size, self.passing = 0, []
 
     def learn(self, keys: set) -> None:
-        if len(self) > self.limit:
-            for key in list(self)[self.limit * 3 // 4:]:
+        for key in self.passing:
+            del self[key]
+        if self.size > self.limit:
+            for key in list(self)[len(self) // 2:]:
                 del self[key]
+            self.size = self._bytes(self)
         new = [key for key in keys if key not in self]
+        self.passing = [key for key in new if len(key) > self.longest]
         self.update(zip(new, self.compute(new)))
+        self.size += self._bytes(new) - self._bytes(self.passing)
+
+    def _bytes(self, keys: Iterable) -> int:
+        return sum(ENTRY + getsizeof(key) + getsizeof(self[key]) for key in keys)
 
 
 _kept: dict = {}
@@ -31,7 +46,8 @@ _kept: dict = {}
 def kept(key: object, make: Callable[[], object]) -> object:
     """The object that ``make`` returns, made once in a Python worker for all its tasks.
 
-    Only the last one is kept.
+    Only the last one is kept, for as long as the worker lives; so what it learns must be
+    bounded, as in a ``Memo``.
     """
     if key not in _kept:
         _kept.clear()

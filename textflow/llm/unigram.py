@@ -133,7 +133,7 @@ class Encoder:
         found = [b""] * len(texts)
         while order:
             # A very long word is searched with few others, as the table has a row for each.
-            few = max(1, min(self.TOGETHER, 4_000_000 // (len(texts[order[-1]]) + 1)))
+            few = max(1, min(self.TOGETHER, 2_000_000 // (len(texts[order[-1]]) + 1)))
             part, order = order[-few:], order[:-few]
             for i, ids in zip(part, self._search([texts[i] for i in part])):
                 found[i] = ids
