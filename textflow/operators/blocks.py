@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textflow.operators.common import flag_text
@@ -110,3 +110,23 @@ def flags_after(blocks: DataFrame, processed: DataFrame) -> DataFrame:
         .when(flag == "false", F.lit(False)).alias("processed"),
         F.coalesce(flag == "false", F.lit(False)).alias("was_pending"),
     )
+
+
+def document_texts(blocks: DataFrame) -> DataFrame:
+    """Each document's text: its blocks in reading order, with a line break between them.
+
+    Blocks without text (null) are left out with their line break; empty ones are kept. Blocks
+    are put together by page and pages by document, so a task sorts one page's blocks, or the
+    finished pages of one document, but never all blocks of a large document.
+    """
+    def joined(parts: str, *order: str) -> Column:
+        rows = F.array_sort(F.collect_list(F.struct(*order, parts)))
+        texts = F.filter(F.transform(rows, lambda row: row[parts]), lambda text: text.isNotNull())
+        return F.when(F.size(texts) > 0, F.array_join(texts, "\n"))
+
+    rows = distinct_blocks(blocks.select("block_id", "doc_id", "page_no", "block_no", "text"))
+    pages = rows.groupBy("doc_id", "page_no").agg(
+        joined("text", "block_no", "block_id").alias("page"), F.count(F.lit(1)).alias("n"))
+    return pages.groupBy("doc_id").agg(
+        F.coalesce(joined("page", "page_no"), F.lit("")).alias("text"),
+        F.count(F.lit(1)).alias("n_pages"), F.sum("n").alias("n_blocks"))

@@ -52,6 +52,11 @@ def mark_processed_job(spark: SparkSession, tables_dir: str, processed_location:
     return B.flags_after(blocks, B.processed_ids(spark, location))
 
 
+def document_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole text of every stored document, in reading order."""
+    return B.document_texts(load(spark, tables_dir, "doc_blocks"))
+
+
 def blocks_for_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text and box of every block of the documents announced in new-document messages."""
     msgs = with_fields(load(spark, tables_dir, "topic_records").where(F.col("topic") == "new-document"), ["docId"])
@@ -139,3 +144,9 @@ SELECT (SELECT count(*) FROM doc_blocks) AS n_before,
   (SELECT count(*) FROM doc_blocks)
   + (SELECT count(*) FROM (SELECT DISTINCT * FROM layout_regions) WHERE score > 0.5 AND class_id BETWEEN 0 AND 4) AS n_after
 """
+
+DOCUMENT_TEXTS_SQL = f"""
+SELECT doc_id, coalesce(string_agg(text, chr(10) ORDER BY page_no, block_no, block_id), '') AS text,
+  count(DISTINCT page_no) AS n_pages, count(*) AS n_blocks
+FROM {_DISTINCT_BLOCKS} GROUP BY doc_id
+"""

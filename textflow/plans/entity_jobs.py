@@ -186,7 +186,7 @@ FROM e WHERE contains(ms[i], chr(10))
 """
 
 
-def _gazetteer_sql(blocks_sql: str) -> str:
+def gazetteer_sql(blocks_sql: str) -> str:
     # Brute force: every position of every block whose text contains the name.
     return rf"""(WITH b AS (SELECT DISTINCT block_id, doc_id, text FROM {blocks_sql} WHERE text IS NOT NULL AND text <> ''),
   g AS (SELECT DISTINCT name, category FROM gazetteer),
@@ -198,10 +198,10 @@ def _gazetteer_sql(blocks_sql: str) -> str:
     AND (p + length(name) > length(text) OR NOT regexp_matches(substring(text, p + length(name), 1), '^[\p{{L}}\p{{N}}]$')))"""
 
 
-GAZETTEER_ENTITIES_SQL = f"SELECT * FROM {_gazetteer_sql('doc_blocks')}"
+GAZETTEER_ENTITIES_SQL = f"SELECT * FROM {gazetteer_sql('doc_blocks')}"
 
 NEST_ENTITIES_SQL = f"""
-WITH m AS {_gazetteer_sql('doc_blocks')}
+WITH m AS {gazetteer_sql('doc_blocks')}
 SELECT b.block_id, coalesce(n.ner, []) AS ner
 FROM (SELECT DISTINCT block_id FROM doc_blocks) b
 LEFT JOIN (SELECT block_id, list(struct_pack(entity := entity, category := category)
@@ -218,7 +218,7 @@ FROM {DISTINCT_BLOCKS}
 
 ENTITY_BATCH_RUN_SQL = rf"""
 WITH pend AS (SELECT * FROM doc_blocks WHERE lower(regexp_replace(processed, '^\s+|\s+$', '', 'g')) = 'false'),
-m AS {_gazetteer_sql('pend')}
+m AS {gazetteer_sql('pend')}
 SELECT block_id, doc_id, start, replace(entity, chr(10), ',') AS entity, category FROM m
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textflow.operators import graph as G
 from textflow.operators import sketches
+from textflow.operators.related import related_documents
 from textflow.operators.messages import reject_rows, split_rejects, valid_mentions, with_fields
 from textflow.plans.sql_common import MESSAGES, VALID_MENTIONS
 from textflow.session import finished_batches, new_run_dir
@@ -136,6 +137,11 @@ def entity_graph_components_job(spark: SparkSession, tables_dir: str) -> DataFra
     return G.connected_components(spark, _edges(spark, tables_dir))
 
 
+def related_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the ten others that share most of its entities."""
+    return related_documents(_edges(spark, tables_dir), 10)
+
+
 def entity_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every entity in the entity-document graph."""
     return G.pagerank(spark, _edges(spark, tables_dir))

@@ -28,13 +28,13 @@ class Store:
         """Number of the last run that is done; 0 before the first."""
         return max((int(name) for name in list_children(self.spark, f"{self.folder}/runs") if name.isdigit()), default=0)
 
-    def table(self, name: str, schema: str, only: int | None = None) -> DataFrame:
-        """All rows of a table, with the run that wrote them as ``batch_id``; or those of one run."""
+    def table(self, name: str, schema: str) -> DataFrame:
+        """All rows of a table, with the run that wrote them as ``batch_id``."""
         location = f"{self.folder}/{name}"
         if not path_exists(self.spark, location):
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
         rows = self.spark.read.schema(f"{schema}, batch_id int").parquet(location)
-        return rows.where(F.col("batch_id") == only if only else F.col("batch_id") <= self.last())
+        return rows.where(F.col("batch_id") <= self.last())
 
     @contextmanager
     def run(self) -> Iterator[Run]:
