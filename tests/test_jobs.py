@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from textflow.operators import graph as G
-from textflow.operators import sentiment as S
 from textflow.operators.messages import valid_mentions
 from textflow.plans import block_jobs, entity_jobs
 from textflow.streaming import jobs as SJ
@@ -49,8 +48,7 @@ def test_sentiment_stream_equals_batch_across_restart(spark, sf01, scratch):
     again = SJ.sentiment_stream(spark, log, lexicon, store)
     assert again.count() == res.count()
     records = spark.read.parquet(f"{sf01}/topic_records.parquet").where(F.col("topic") == "sentiment-ready")
-    batch = SJ.score_messages(records, lambda m: m.join(
-        S.score_texts(m, "content", ["partition", "offset"], lexicon), ["partition", "offset"]))
+    batch = SJ.score_messages(records, lexicon)
     a = sorted((r.partition, r.offset, r.id, r.polarity) for r in res.collect())
     b = sorted((r.partition, r.offset, r.id, r.polarity) for r in batch.select("partition", "offset", "id", "polarity").collect())
     assert a == b and len(a) > 0

@@ -34,7 +34,7 @@ def pending_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_blocks_job(spark: SparkSession, tables_dir: str, target: str | None = None, reset: bool = False) -> DataFrame:
     """Load the raw dump into the declared block schema, creating the table if absent."""
     target = target or f"{new_run_dir(spark, 'blocks')}/blocks"
-    return load_table(B.conform_blocks(load(spark, tables_dir, "doc_blocks")), target, BLOCKS, reset=reset)
+    return load_table(B.conform_blocks(load(spark, tables_dir, "doc_blocks")), target, BLOCKS, ["block_id"], reset=reset)
 
 
 def mark_processed_job(spark: SparkSession, tables_dir: str, processed_location: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def table_count_after_load_job(spark: SparkSession, tables_dir: str, store_delta
     delta = store_delta or f"{new_run_dir(spark, 'block-store')}/appended"
     base = read_table(spark, base_location)
     new_blocks = L.store_rows(L.to_blocks(load(spark, tables_dir, "layout_regions")))
-    append_table(new_blocks.select(*base.columns), delta)
+    load_table(new_blocks, delta, base.schema, ["block_id"])
     store = read_table(spark, base_location).unionByName(read_table(spark, delta).select(*base.columns))
     n_before = base.agg(F.count(F.lit(1)).alias("n_before"))
     n_loaded = read_table(spark, delta).agg(F.count(F.lit(1)).alias("n_loaded"))

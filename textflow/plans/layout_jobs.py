@@ -1,22 +1,16 @@
-"""Layout jobs: confident regions, crop windows, block rows, profiles and page images.
-
-Rendering, detection and OCR call backends that the caller supplies; the defaults
-read the page structure that is visible in the upload bytes and the OCR text the
-detector stored, so the pipeline runs end to end without native libraries.
-"""
+"""Layout jobs: confident regions, crop windows, block rows and profiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textflow.functions.messages import encode_object
 from textflow.operators import layout as L
-from textflow.operators import pages as P
-from textflow.operators import uploads as U
 from textflow.session import new_run_dir
-from textflow.sources.tables import append_table, count_records, load, read_table
-from textflow.sources.topics import to_records, write_topic
-from textflow.functions.messages import encode_object
+from textflow.sources.store import Store
+from textflow.sources.tables import load
+from textflow.sources.topics import to_records
 
 
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,53 +32,22 @@ def document_layout_profile_job(spark: SparkSession, tables_dir: str) -> DataFra
     return L.layout_profile(_regions(spark, tables_dir))
 
 
-def load_layout_blocks(spark: SparkSession, regions: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """Append the confident regions as blocks, announce each document, count the store.
+def load_layout_blocks(store: Store, regions: DataFrame) -> DataFrame:
+    """Add the confident regions as blocks and announce each document; returns the whole block store.
 
-    Returns the store's row count after the load. The batch's blocks and messages go to
-    their own folders, so a retried batch replaces itself.
+    Blocks that earlier runs stored are left out, so the same regions add nothing.
     """
     blocks = L.to_blocks(regions)
-    append_table(blocks, f"{store}/blocks", batch_id=batch_id)
-    stored = spark.read.parquet(f"{store}/blocks/batch_id={batch_id}")
-    done = stored.select("doc_id").distinct().select(encode_object(docId=F.col("doc_id")).alias("value"))
-    write_topic(to_records(done, "processed-document"), f"{store}/topics", batch_id=batch_id)
-    return count_records(spark, f"{store}/blocks")
+    with store.run() as run:
+        added = run.append("blocks", blocks, ["block_id"])
+        done = added.select("doc_id").distinct().select(encode_object(docId=F.col("doc_id")).alias("value"))
+        run.publish(to_records(done, "processed-document"))
+    return store.table("blocks", blocks.schema).drop("batch_id")
 
 
 def layout_to_blocks_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Block rows from detected regions, appended to a block store and announced."""
-    store = store or new_run_dir(spark, "layout")
-    load_layout_blocks(spark, _regions(spark, tables_dir), store, 1)
-    return read_table(spark, f"{store}/blocks").drop("batch_id")
-
-
-def render_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per page of every accepted upload: PDFs by page, images as one page."""
-    files = U.ingest(load(spark, tables_dir, "uploads")).where("accepted")
-    return P.render_pages(files.repartition("doc_id"))
-
-
-def detect_layout_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Layout regions of every rendered page from the detector backend."""
-    files = U.ingest(load(spark, tables_dir, "uploads")).where("accepted")
-    return P.detect_regions(P.render_pages(files.repartition("doc_id")))
-
-
-def ocr_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text of every padded region crop from the OCR backend, empty results kept."""
-    regions = _regions(spark, tables_dir).withColumn("crop", L.crop_window())
-    return P.read_regions(regions)
-
-
-def file_to_blocks_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Uploaded bytes to stored text blocks: render, detect, threshold, pad, read, store."""
-    store = store or new_run_dir(spark, "file-blocks")
-    files = U.ingest(load(spark, tables_dir, "uploads")).where("accepted").repartition("doc_id")
-    regions = P.read_regions(P.detect_regions(P.render_pages(files)).withColumn("crop", L.crop_window()))
-    blocks = L.to_blocks(regions.withColumnRenamed("text", "ocr_text"))
-    append_table(blocks, f"{store}/blocks", batch_id=1)
-    return read_table(spark, f"{store}/blocks").drop("batch_id")
+    return load_layout_blocks(Store(spark, store or new_run_dir(spark, "layout")), _regions(spark, tables_dir))
 
 
 CONFIDENT_REGIONS_SQL = """

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from textflow.operators import messages as MS
 from textflow.plans.sql_common import MESSAGES
 from textflow.session import new_run_dir
-from textflow.sources.tables import append_table, changed_since, load
+from textflow.sources.store import Store
+from textflow.sources.tables import changed_since, load
 
 LAST_CHECK = dt.datetime(2026, 3, 20, 0, 0, 0)
 MENTION_KEYS = ("docID", "entity", "category")
@@ -25,11 +26,11 @@ def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.decode_messages(_records(spark, tables_dir))
 
 
-def split_rejects_job(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
-    """Mention messages split into accepted ones and rejects, rejects written aside."""
+def split_rejects_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Mention messages split into accepted ones and rejects; new rejects are written aside."""
     split = MS.split_rejects(_records(spark, tables_dir).where(F.col("topic") == "ner-finished"), MENTION_KEYS)
-    location = rejects or f"{new_run_dir(spark, 'rejects')}/rejects"
-    append_table(MS.reject_rows(split, "split_rejects"), location, batch_id=1)
+    with Store(spark, store or new_run_dir(spark, "rejects")).run() as run:
+        run.append("rejects", MS.reject_rows(split, "split_rejects"), ["topic", "partition", "offset"])
     return split.select("partition", "offset", "accepted", "reason", "raw")
 
 

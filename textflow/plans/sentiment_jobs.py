@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from textflow.functions.text import clean_social_text
 from textflow.operators import blocks as B
 from textflow.operators import graph as G
-from textflow.operators import models as M
 from textflow.operators import sentiment as S
 from textflow.operators.messages import with_fields
 from textflow.operators.news import build_articles
@@ -63,26 +62,6 @@ def sql_text_classification_job(spark: SparkSession, tables_dir: str) -> DataFra
     return _units(spark, tables_dir).select("block_id", S.text_classification(F.col("text"), name).alias("sentiment"))
 
 
-def sentiment_backend(spark: SparkSession, lexicon: DataFrame):
-    """TextBlob's scorer when installed; otherwise the lexicon, as the same kind of model."""
-    if M.available("textblob"):
-        return "textblob", M.textblob_sentiment()
-    weights = S.lexicon_weights(lexicon)
-    bound = 200_000
-    if weights.limit(bound + 1).count() > bound:
-        raise ValueError("lexicon too large to ship as a model; use score_texts")
-    table = {r.word: (float(r.w_pol), float(r.w_subj)) for r in weights.collect() if r.word is not None}
-    return "lexicon", M.lexicon_model(table)
-
-
-def model_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Polarity and subjectivity of every block from the pattern-based model backend."""
-    name, factory = sentiment_backend(spark, load(spark, tables_dir, "lexicon"))
-    units = _units(spark, tables_dir)
-    scored = units.select("block_id", M.apply_model(F.col("text"), name, factory, M.MODEL_TYPES["sentiment"]).alias("s"))
-    return scored.select("block_id", "s.polarity", "s.subjectivity")
-
-
 def _ready(spark: SparkSession, tables_dir: str, keys=("id", "content"), required=("id",)) -> DataFrame:
     records = load(spark, tables_dir, "topic_records").where(F.col("topic") == "sentiment-ready")
     return with_fields(records, list(keys), list(required))

@@ -12,8 +12,9 @@ from textflow.operators import uploads as U
 from textflow.operators.messages import with_fields
 from textflow.plans.sql_common import MESSAGES
 from textflow.session import new_run_dir
-from textflow.sources.tables import append_table, load
-from textflow.sources.topics import to_records, write_topic
+from textflow.sources.store import Store
+from textflow.sources.tables import load
+from textflow.sources.topics import to_records
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,19 +55,16 @@ def daily_upload_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_uploads_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate every upload, store accepted files and announce them; keep rejects.
 
-    Accepted files are written under ``files/doc_id=…`` with their stored name, so
-    equal names never overwrite each other; each accepted file is announced as a
-    new-document message, and rejected uploads are kept with their error.
+    Accepted files are rows of the ``files`` table with their id and stored name, so equal
+    names never overwrite each other. Each is announced as a new-document message, and
+    rejected uploads are kept with their error. Uploads of earlier runs are left out.
     """
-    store = store or new_run_dir(spark, "ingest")
     rows = U.ingest(_uploads(spark, tables_dir))
-    append_table(
-        rows.where("accepted").select("doc_id", "stored_name", "kind", "content", "uploaded_at"),
-        f"{store}/files", batch_id=1,
-    )
-    announce = rows.where("accepted").select(encode_object(filename=F.col("stored_name"), docId=F.col("doc_id")).alias("value"))
-    write_topic(to_records(announce, "new-document"), f"{store}/topics", batch_id=1)
-    append_table(rows.where(~F.col("accepted")).select("doc_id", "filename", "error", "uploaded_at"), f"{store}/rejected", batch_id=1)
+    with Store(spark, store or new_run_dir(spark, "ingest")).run() as run:
+        files = run.append("files", rows.where("accepted").select("doc_id", "stored_name", "kind", "content", "uploaded_at"), ["doc_id"])
+        run.publish(to_records(files.select(
+            encode_object(filename=F.col("stored_name"), docId=F.col("doc_id")).alias("value")), "new-document"))
+        run.append("rejected", rows.where(~F.col("accepted")).select("doc_id", "filename", "error", "uploaded_at"), ["doc_id"])
     return rows.select("doc_id", "accepted", "error", "kind", "stored_name")
 
 

@@ -9,10 +9,11 @@ what is left of it.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textflow.session import list_children, path_exists
 from textflow.sources.topics import write_topic
@@ -28,8 +29,10 @@ class Store:
         """Number of the last run that is done; 0 before the first."""
         return max((int(name) for name in list_children(self.spark, f"{self.folder}/runs") if name.isdigit()), default=0)
 
-    def table(self, name: str, schema: str) -> DataFrame:
+    def table(self, name: str, schema: str | T.StructType) -> DataFrame:
         """All rows of a table, with the run that wrote them as ``batch_id``."""
+        if not isinstance(schema, str):
+            schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         location = f"{self.folder}/{name}"
         if not path_exists(self.spark, location):
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
@@ -43,6 +46,20 @@ class Store:
         yield run
         run.finish()
 
+    def each_batch(self, process: Callable[[DataFrame, Run], None]) -> Callable[[DataFrame, int], None]:
+        """``process`` for the batches of a stream, each of them one run.
+
+        A batch that is done but was not yet noted in the stream's checkpoint comes again; it is
+        passed over then. So each batch counts exactly once.
+        """
+        def one(batch: DataFrame, batch_id: int) -> None:
+            if batch_id >= self.last():
+                run = Run(self, batch_id + 1)
+                process(batch, run)
+                run.finish()
+
+        return one
+
 
 class Run:
     """What one run writes."""
@@ -54,8 +71,8 @@ class Run:
         """Add rows to a table and return those added; with ``keys``, only rows whose key is not stored yet."""
         folder = f"{self.store.folder}/{name}"
         if keys and self.number > 1 and path_exists(self.store.spark, folder):
-            kinds = ", ".join(f"`{key}` {rows.schema[key].dataType.simpleString()}" for key in keys)
-            rows = rows.join(self.store.table(name, kinds).select(*keys), keys, "left_anti").select(*rows.columns)
+            stored = self.store.table(name, rows.select(*keys).schema).drop("batch_id")
+            rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
         path = f"{folder}/batch_id={self.number}"
         rows.write.mode("overwrite").parquet(path)
         return self.store.spark.read.schema(rows.schema).parquet(path)

@@ -47,17 +47,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def load_table(df: DataFrame, location: str, schema: T.StructType, reset: bool = False) -> DataFrame:
+def load_table(df: DataFrame, location: str, schema: T.StructType, keys: list[str], reset: bool = False) -> DataFrame:
     """Write ``df`` conformed to ``schema`` as the table at ``location``.
 
-    The table is created when absent. An existing table is replaced only when
-    ``reset`` is true; otherwise the rows are appended. Returns the table as stored.
+    The table is created when absent. An existing table is replaced only when ``reset`` is
+    true; otherwise rows whose ``keys`` are not stored yet are added, so a second load of the
+    same rows changes nothing. Returns the table as stored.
     """
     spark = df.sparkSession
     rows = conform(df, schema)
     exists = path_exists(spark, location)
-    mode = "overwrite" if (reset or not exists) else "append"
-    rows.write.mode(mode).parquet(location)
+    if exists and not reset:
+        rows = rows.join(read_table(spark, location, schema).select(*keys), keys, "left_anti").select(*schema.names)
+    rows.write.mode("overwrite" if reset or not exists else "append").parquet(location)
     return read_table(spark, location, schema)
 
 

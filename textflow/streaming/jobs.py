@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from textflow.functions.messages import encode_object
 from textflow.operators import graph as G
 from textflow.operators import layout as L
-from textflow.operators import models as M
 from textflow.operators import news as N
 from textflow.operators import sentiment as S
 from textflow.operators.messages import reject_rows, split_rejects, valid_mentions, with_fields
 from textflow.plans.news_jobs import LISTING_URL
-from textflow.plans.sentiment_jobs import sentiment_backend
+from textflow.plans.sql_common import MESSAGES, VALID_MENTIONS
 from textflow.session import new_run_dir, path_exists
+from textflow.sources.files import empty_files, stream_files
+from textflow.sources.store import Run, Store
 from textflow.sources.tables import append_table, load, table_path
 from textflow.sources.topics import read_topic, stream_table, to_records, write_topic
 from textflow.streaming.runner import drain
@@ -42,57 +43,43 @@ def _others(df: DataFrame, batch_id: int) -> DataFrame:
 # --- sentiment --------------------------------------------------------------------
 
 
-def score_messages(batch: DataFrame, scorer) -> DataFrame:
+def score_messages(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Valid sentiment-ready messages of a batch with their scores."""
-    msgs = with_fields(batch, ["id", "content"], ["id"]).where("valid")
-    return scorer(msgs.select("partition", "offset", "id", "content"))
+    msgs = with_fields(batch, ["id", "content"], ["id"]).where("valid").select("partition", "offset", "id", "content")
+    scores = S.score_texts(msgs, "content", ["partition", "offset"], lexicon)
+    return msgs.join(scores, ["partition", "offset"]).select("partition", "offset", "id", "polarity", "subjectivity")
 
 
-def sentiment_stream(spark: SparkSession, source: str, lexicon: DataFrame, store: str, scorer=None):
-    """Score every sentiment-ready message and publish one result per message, keyed by id."""
-    if scorer is None:
-        def scorer(msgs: DataFrame) -> DataFrame:
-            scores = S.score_texts(msgs, "content", ["partition", "offset"], lexicon)
-            return msgs.join(scores, ["partition", "offset"]).select("partition", "offset", "id", "polarity", "subjectivity")
+def sentiment_stream(
+    spark: SparkSession, source: str, lexicon: DataFrame, store: str, max_files: int | None = None, max_seconds: float | None = None,
+) -> DataFrame:
+    """Score every sentiment-ready message and publish one result per message, keyed by id.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    With ``max_seconds``, the run ends between two batches of ``max_files`` files and a later one
+    goes on from there. Returns all results so far.
+    """
+    kept = Store(spark, store)
+
+    def process(batch: DataFrame, run: Run) -> None:
         batch = batch.persist()
-        split = split_rejects(batch, ["id"])
-        append_table(reject_rows(split, "sentiment_stream"), f"{store}/rejects", batch_id=batch_id)
-        results = score_messages(batch, scorer)
-        append_table(results, f"{store}/results", batch_id=batch_id)
-        written = spark.read.parquet(f"{store}/results/batch_id={batch_id}")
+        run.append("rejects", reject_rows(split_rejects(batch, ["id"]), "sentiment_stream"))
+        written = run.append("results", score_messages(batch, lexicon))
         out = written.select(
             F.col("id").alias("key"),
             encode_object(keep_nulls=True, polarity=F.col("polarity"), subjectivity=F.col("subjectivity")).alias("value"),
         )
-        write_topic(to_records(out, "sentiment-finished", key="key"), f"{store}/topics", batch_id=batch_id)
+        run.publish(to_records(out, "sentiment-finished", key="key"))
         batch.unpersist()
 
-    stream = read_topic(spark, source, topic="sentiment-ready", stream=True)
-    drain(stream, f"{store}/checkpoint", process)
-    return _folder(spark, f"{store}/results", "partition int, offset bigint, id string, polarity double, subjectivity double")
+    stream = read_topic(spark, source, topic="sentiment-ready", stream=True, max_files_per_trigger=max_files)
+    drain(stream, f"{store}/checkpoint", kept.each_batch(process), max_seconds=max_seconds)
+    return kept.table("results", "partition int, offset bigint, id string, polarity double, subjectivity double").drop("batch_id")
 
 
 def sentiment_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Lexicon polarity and subjectivity of every sentiment-ready message, by stream."""
     store = store or new_run_dir(spark, "sentiment-stream")
-    res = sentiment_stream(spark, table_path(tables_dir, "topic_records"), load(spark, tables_dir, "lexicon"), store)
-    return res.select("partition", "offset", "id", "polarity", "subjectivity")
-
-
-def sentiment_model_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The sentiment stream scored by the pattern-based model backend."""
-    store = store or new_run_dir(spark, "sentiment-model-stream")
-    name, factory = sentiment_backend(spark, load(spark, tables_dir, "lexicon"))
-
-    def scorer(msgs: DataFrame) -> DataFrame:
-        s = M.apply_model(F.col("content"), name, factory, M.MODEL_TYPES["sentiment"])
-        return msgs.select("partition", "offset", "id", s.alias("s")).select(
-            "partition", "offset", "id", "s.polarity", "s.subjectivity")
-
-    res = sentiment_stream(spark, table_path(tables_dir, "topic_records"), load(spark, tables_dir, "lexicon"), store, scorer)
-    return res.select("partition", "offset", "id", "polarity", "subjectivity")
+    return sentiment_stream(spark, table_path(tables_dir, "topic_records"), load(spark, tables_dir, "lexicon"), store)
 
 
 # --- graph ------------------------------------------------------------------------
@@ -262,35 +249,107 @@ def upload_stream_job(spark: SparkSession, tables_dir: str, store: str | None =
 # --- articles ---------------------------------------------------------------------
 
 
-def article_fanout(spark: SparkSession, source: str, store: str) -> DataFrame:
-    """Send each new article to the articles table and the sentiment topic under one id.
+def article_fanout(spark: SparkSession, source: str, store: str, max_files: int | None = None,
+                   max_seconds: float | None = None) -> DataFrame:
+    """Send each article to the articles table and the sentiment topic under one id.
 
-    Fetched pages arrive as a stream. Each batch adds its pages to the seen pages,
-    builds articles from them, and writes the articles not yet stored; the messages
-    are derived from the rows just written, under the same article id.
+    Fetched pages arrive as a stream. Each batch parses its own pages and adds the articles
+    that are new or changed; the result is each article's newest version, however the
+    pages were cut into batches.
     """
-    page_schema = "url string, fetched_at timestamp_ntz, status int, html string"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_table(batch.select("url", "fetched_at", "status", "html"), f"{store}/pages", batch_id=batch_id)
-        seen = spark.read.parquet(f"{store}/pages").select("url", "fetched_at", "status", "html")
-        arts = N.build_articles(seen, LISTING_URL).where(F.col("body").isNotNull())
-        earlier = _others(_folder(spark, f"{store}/articles", "article_id string"), batch_id).select("article_id")
-        new = arts.join(earlier, "article_id", "left_anti")
-        append_table(new, f"{store}/articles", batch_id=batch_id)
-        written = spark.read.parquet(f"{store}/articles/batch_id={batch_id}")
-        msgs = written.select(encode_object(id=F.col("article_id"), content=F.col("body")).alias("value"))
-        write_topic(to_records(msgs, "sentiment-ready"), f"{store}/topics", batch_id=batch_id)
-
-    stream = stream_table(spark, source, page_schema)
-    drain(stream, f"{store}/checkpoint", process)
-    arts = _folder(spark, f"{store}/articles", "article_id string, link string, body string")
-    return arts.select("link", "article_id", F.col("body").alias("content"))
+    kept = Store(spark, store)
+    stream = stream_table(spark, source, "url string, fetched_at timestamp_ntz, status int, html string", max_files)
+    drain(stream, f"{store}/checkpoint", kept.each_batch(
+        lambda batch, run: N.collect_articles(kept, run, batch, LISTING_URL)), max_seconds=max_seconds)
+    return N.articles(kept).where("resolved and body is not null").select("link", "article_id", F.col("body").alias("content"))
 
 
 def article_fanout_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Articles sent to the table and the sentiment topic by the page stream."""
-    store = store or new_run_dir(spark, "article-fanout")
-    return article_fanout(spark, table_path(tables_dir, "news_pages"), store)
+    return article_fanout(spark, table_path(tables_dir, "news_pages"), store or new_run_dir(spark, "article-fanout"))
+
+
+# --- files and waiting times --------------------------------------------------------
 
+INTAKE = "doc_id string, kind string, n_bytes bigint, digest string"
 
+
+def take_in_files(spark: SparkSession, folder: str, store: str, max_files: int | None = None,
+                  max_seconds: float | None = None) -> DataFrame:
+    """One row for each file of a folder, with its kind, size and SHA-256, announced once for layout analysis.
+
+    The name before the last dot is the document's id, what follows it the kind. Files of other
+    kinds are left where they are. A later run takes only files that have arrived since.
+    """
+    kept = Store(spark, store)
+
+    def add(files: DataFrame, run: Run) -> None:
+        name = F.element_at(F.split("path", "/"), -1)
+        suffix = F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
+        kind = F.when(suffix == "pdf", F.lit("pdf")).when(suffix.isin("png", "jpeg"), F.lit("image"))
+        rows = files.select(
+            F.regexp_replace(name, r"\.[^.]*$", "").alias("doc_id"), kind.alias("kind"),
+            F.col("length").alias("n_bytes"), F.sha2("content", 256).alias("digest"), name.alias("filename")).where("kind is not null")
+        added = run.append("files", rows, ["filename"])
+        run.publish(to_records(added.select(encode_object(filename=F.col("filename"), docId=F.col("doc_id")).alias("value")), "new-document"))
+
+    done = drain(stream_files(spark, folder, max_files), f"{store}/checkpoint", kept.each_batch(add), max_seconds=max_seconds)
+    if done:
+        # The stream passes over files without content. Their runs are not the stream's.
+        nothing = empty_files(spark, folder).select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"))
+        empty = Store(spark, f"{store}/empty")
+        with empty.run() as run:
+            add(nothing, run)
+    found = kept.table("files", INTAKE)
+    return found.unionByName(Store(spark, f"{store}/empty").table("files", INTAKE)).drop("batch_id")
+
+
+_EVENTS = "doc_id string, announced boolean, ts timestamp_ntz"
+
+
+def entity_wait_stream(spark: SparkSession, records: DataFrame, store: str, max_seconds: float | None = None) -> DataFrame:
+    """How long each announced document waits for its first entity, from a stream of message records.
+
+    ``records`` may come from a stored log or from a broker. Each batch keeps, for each document,
+    the distinct times of its announcements and mentions; invalid messages go to the rejects.
+    A late announcement can move the start of the wait back, and with it the mention that
+    ends it; so times are only weighed against each other when the result is read, which
+    makes the order of arrival and the cut into batches irrelevant.
+    """
+    kept = Store(spark, store)
+    required = {"new-document": ["docId"], "ner-finished": ["docID", "entity", "category"]}
+
+    def add(batch: DataFrame, run: Run) -> None:
+        batch = batch.persist()
+        events, rejects = [], []
+        for topic, keys in required.items():
+            own = batch.where(F.col("topic") == topic)
+            valid = with_fields(own, keys).where("valid")
+            events.append(valid.select(F.col(keys[0]).alias("doc_id"), F.lit(topic == "new-document").alias("announced"), "ts"))
+            rejects.append(reject_rows(split_rejects(own, keys), "entity_wait_stream"))
+        run.append("events", events[0].unionByName(events[1]).distinct())
+        run.append("rejects", rejects[0].unionByName(rejects[1]))
+        batch.unpersist()
+
+    drain(records.where(F.col("topic").isin(*required)), f"{store}/checkpoint", kept.each_batch(add), max_seconds=max_seconds)
+    events = kept.table("events", _EVENTS)
+    starts = events.where("announced").groupBy("doc_id").agg(F.min("ts").alias("announced_at"))
+    mentions = events.where("not announced").select("doc_id", "ts").distinct()
+    first = mentions.join(starts, "doc_id").where("ts >= announced_at").groupBy("doc_id").agg(F.min("ts").alias("first_entity_at"))
+    seconds = (F.col("first_entity_at") - F.col("announced_at")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return starts.join(first, "doc_id", "left").select("doc_id", "announced_at", "first_entity_at", seconds.alias("wait_seconds"))
+
+
+def entity_wait_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Waiting time of each announced document for its first entity, from the message log."""
+    records = read_topic(spark, table_path(tables_dir, "topic_records"), stream=True)
+    return entity_wait_stream(spark, records, store or new_run_dir(spark, "entity-wait"))
+
+
+ENTITY_WAIT_SQL = f"""
+WITH a AS (SELECT json_extract_string(v, '$.docId') AS doc_id, min(ts) AS announced_at FROM {MESSAGES}
+           WHERE topic = 'new-document' AND is_obj AND json_type(v, '$.docId') = 'VARCHAR' GROUP BY 1),
+f AS (SELECT a.doc_id, min(m.ts) AS t FROM a JOIN {VALID_MENTIONS} m ON a.doc_id = m.doc_id AND m.ts >= a.announced_at GROUP BY 1)
+SELECT a.doc_id, announced_at, f.t AS first_entity_at, epoch_us(f.t - announced_at) / 1e6 AS wait_seconds
+FROM a LEFT JOIN f ON a.doc_id = f.doc_id
+"""
