@@ -26,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is no markup, a tag, or text.
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+TAG_START = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+#: What follows a tag's name: signs, and values in quotes, which may hold any sign.
+TAG_REST = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+#: Elements whose content is no markup.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I)
+       for name in "script style title noscript template textarea iframe svg select".split()}
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that start and end a block of text.
@@ -47,6 +48,16 @@ ASIDE_NAMES = frozenset(
     " disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices outbrain pagination"
     " popup promo promoted recommended related replies search share sharing sidebar signup skip social sponsor sponsored"
     " subscribe taboola toolbar widget".split())
+#: Of these, elements and names that a wrapper around the whole page may have as well.
+WRAPPERS = ASIDE_NAMES - frozenset("comment comments consent cookie cookies disqus footer gdpr replies".split()) | {"form"}
+#: A name that begins so says what a page has or lacks, not what the element is.
+STATES = frozenset("enable has hide is no show with without".split())
+#: Elements that stand in a page's head; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: A wrapper is taken for the page if it holds this many times the text outside of asides.
+MOST = 4
+#: Wrappers inside wrappers that are opened.
+DEPTH = 8
 MARKS = frozenset(["article", "main"])
 MARK_NAMES = frozenset(["articlebody", "main"])
 HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
@@ -62,7 +73,8 @@ LEAST_SHARE = 0.05
 def _names(attributes: str) -> tuple[set[str], set[str]]:
     """The class, id and role values of a tag, whole and in their parts."""
     whole = {name.lower() for found in NAMED.findall(attributes) for name in "".join(found).split()}
-    return whole, {part for name in whole for part in re.split(r"[-_]+", name)}
+    parts = [re.split(r"[-_]+", name) for name in whole]
+    return whole, {part for own in parts if own[0] not in STATES for part in own}
 
 
 class Token(NamedTuple):
@@ -70,7 +82,7 @@ class Token(NamedTuple):
 
     is_tag: bool
     value: str
-    aside: bool
+    aside: int  # where the outermost aside around it begins, counted from 1; or 0
     marked: bool
     linked: bool
 
@@ -96,35 +108,106 @@ class Weights(NamedTuple):
         return self.word * block.words + self.mostly_links * (2 * block.linked > block.words)
 
 
-def read_page(page: str) -> list[Token]:
-    """The tags and texts of a page: whether in an aside, in a marked article, in a link."""
-    tokens, stack = [], [("", False, False, False)]
-    for found in TOKEN.finditer(page):
-        if (text := found["text"]) is not None:
-            tokens.append(Token(False, html.unescape(text), *stack[-1][1:]))
+def _scan(page: str) -> Iterator[tuple[int, str, str, str]]:
+    """Texts (place, "", "", text) and tags (place, slash, name, attributes) of a page, in one pass.
+
+    Markup that never ends is text, except comments, which then go on to the end.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while at < len(page):
+        start = page.find("<", at)
+        if start < 0 or start > last and not page.startswith("<!--", start):
+            yield at, "", "", page[at:]
+            return
+        if start > at:
+            yield at, "", "", page[at:start]
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        tag = TAG_START.match(page, start)
+        if not tag:
+            if page[start + 1: start + 2] in ("!", "?", "/"):
+                at = page.index(">", start) + 1
+            else:
+                yield start, "", "", "<"
+                at = start + 1
             continue
-        if found["tag"] is None:
+        rest = TAG_REST.match(page, tag.end()) if quotes else None
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:  # a quote is open to the end of the page: from here on, quotes mean nothing
+            quotes, at = False, page.index(">", start) + 1
+            attributes = page[tag.end(): at - 1]
+        name = tag[2].lower()
+        if name in RAW and not tag[1]:
+            end = RAW[name].search(page, at)
+            at = end.end() if end else len(page)
+        else:
+            yield start, tag[1], name, attributes
+
+
+def _read(page: str, opened: set[int]) -> list[Token]:
+    tokens, stack = [], [("", 0, False, False)]
+    for place, slash, name, rest in _scan(page):
+        if not name:
+            tokens.append(Token(False, html.unescape(rest), *stack[-1][1:]))
             continue
-        name, aside, marked, linked = found["tag"].lower(), *stack[-1][1:]
-        if found["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+        _, aside, marked, linked = stack[-1]
+        if slash:  # of the elements around, the next with this name; far out, it is a stray tag
+            depth = next((i for i in range(len(stack) - 1, max(len(stack) - 200, 0), -1) if stack[i][0] == name), 0)
             if depth:
                 aside, marked, linked = stack[depth][1:]
                 del stack[depth:]
         elif name not in EMPTY:
-            if name in ("p", "li") and stack[-1][0] == name:
+            if name in ("p", "li") and stack[-1][0] == name or stack[-1][0] == "head" and name not in HEAD:
                 stack.pop()  # these end where the next one starts
-            whole, parts = _names(found["attributes"]) if found["attributes"] else (set(), set())
+                _, aside, marked, linked = stack[-1]
+            whole, parts = _names(rest) if rest else (set(), set())
             marked = marked or name in MARKS or bool(whole & MARK_NAMES)
-            aside = (
-                aside or name in ASIDE or name == "header" and not marked
-                or bool(parts & ASIDE_NAMES) and name not in ("html", "body", "main"))
-            linked = linked or name == "a" and bool(HREF.search(found["attributes"]))
+            if not aside and place + 1 not in opened:
+                named = parts & ASIDE_NAMES if name not in ("html", "body", "main") else set()
+                if name == "article":
+                    named -= WRAPPERS
+                if name in ASIDE or name == "header" and not marked or named:
+                    aside = place + 1
+            linked = linked or name == "a" and bool(HREF.search(rest))
             stack.append((name, aside, marked, linked))
         tokens.append(Token(True, name, aside, marked, linked))
     return tokens
 
 
+def _may_wrap(page: str, place: int) -> bool:
+    """Whether the aside that begins at a place may as well be a wrapper around the page."""
+    tag = TAG_START.match(page, place - 1) if place else None
+    if not tag:
+        return False
+    rest = TAG_REST.match(page, tag.end())
+    reasons = _names(rest[1] if rest else "")[1] & ASIDE_NAMES | {tag[2].lower()} & ASIDE
+    return bool(reasons) and reasons <= WRAPPERS
+
+
+def read_page(page: str) -> list[Token]:
+    """The tags and texts of a page: whether in an aside, in a marked article, in a link.
+
+    Sites also wrap whole pages in elements that are named like asides. So one that holds
+    nearly all text is opened, and only what is an aside inside of it counts as such.
+    """
+    opened: set[int] = set()
+    for _ in range(DEPTH):
+        tokens = _read(page, opened)
+        sizes: dict[int, int] = {0: 0}
+        for token in tokens:
+            if not token.is_tag and not token.linked:
+                sizes[token.aside] = sizes.get(token.aside, 0) + len(token.value.strip())
+        wrapper = next((place for place in sorted(sizes, key=lambda place: -sizes[place])
+                        if sizes[place] > MOST * sizes[0] and _may_wrap(page, place)), 0)
+        if not wrapper:
+            break
+        opened.add(wrapper)
+    return tokens
+
+
 def blocks_of(tokens: list[Token], texts: list[bool]) -> list[Block]:
     """The blocks that hold words, from the tokens chosen by ``texts``."""
     blocks, parts, words, linked, marked = [], [], 0, 0, 0

@@ -38,12 +38,17 @@ _LETTER = r"[^\W\d_]"
 _ANY = rf"(?:{_LETTER}|[{_SYMBOLS}])"
 #: Three or more single characters set apart by spaces.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-#: What looks disguised inside a token: short pieces set apart, signs among letters or
-#: in place of a last s, and letters repeated three times or more.
+#: Runs in which something may be disguised, and their parts without separators.
+RUN, SOLID = re.compile(rf"(?:{_LETTER}|[{_SYMBOLS}._-])+"), re.compile(rf"{_ANY}+")
+#: Short pieces set apart.
+PIECES = re.compile(rf"{_ANY}{{1,2}}(?:[._-]{_ANY}{{1,2}}){{2,}}").fullmatch
+#: Signs among letters or in place of a last s, and letters repeated three times or more.
 DISGUISED = re.compile(
-    rf"(?<!\w){_ANY}{{1,2}}(?:[._-]{_ANY}{{1,2}}){{2,}}(?!\w)"
-    rf"|{_ANY}*?(?:{_LETTER}[{_SYMBOLS}]+{_LETTER}|[{_SYMBOLS}]{_LETTER}|({_LETTER})\1\1|{_LETTER}\${{1,2}}(?!\$))"
-    rf"{_ANY}*(?<![!+|*])")
+    rf"{_LETTER}[{_SYMBOLS}]+{_LETTER}|[{_SYMBOLS}]{_LETTER}|({_LETTER})\1\1|{_LETTER}\${{1,2}}(?!\$)").search
+#: A word with signs in place of its last letters, or with a number behind it.
+ENDING = re.compile(rf"{_LETTER}{{3}}[0-9@$€]{{1,2}}\Z").search
+#: Letters that are searched together; longer runs are cut.
+TOGETHER = 100
 #: A quick look for what the patterns above could match.
 HAS_SPACED = re.compile(r" \S \S \S(?!\S)").search
 LONG_REPEAT = re.compile(r"(.)\1\1").search
@@ -97,8 +102,12 @@ def character_model(documents: DataFrame) -> np.ndarray:
 
 def restore(segment: str, model: list) -> str:
     """The likeliest plain reading of a lower-case segment that looks disguised."""
-    spaced = " " in segment
     letters = re.sub(r"[ ._-]", "", segment)
+    parts = (letters[i: i + TOGETHER] for i in range(0, len(letters), TOGETHER))
+    return "".join(_likeliest(part, " " in segment, model) for part in parts)
+
+
+def _likeliest(letters: str, spaced: bool, model: list) -> str:
     # Paths by their last two classes: log probability, and the text read so far.
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for i, sign in enumerate(letters):
@@ -119,7 +128,7 @@ def restore(segment: str, model: list) -> str:
             if i and sign == letters[i - 1]:
                 offer((a, b), score + DROPPED, text)
         paths = ahead
-    return max(((score + model[a][b][0], text) for (a, b), (score, text) in paths.items()), default=(0, segment))[1]
+    return max(((score + model[a][b][0], text) for (a, b), (score, text) in paths.items()), default=(0, letters))[1]
 
 
 class Reader(dict):
@@ -147,7 +156,21 @@ class Reader(dict):
         core = token.strip(PUNCTUATION)
         if core.isalpha() and not LONG_REPEAT(core):
             return token
-        return DISGUISED.sub(lambda found: restore(found[0], self.model), token)
+        return RUN.sub(lambda run: self.plain_run(run[0]), token)
+
+    def plain_run(self, run: str) -> str:
+        """A run with what is disguised restored; a word with signs at its end is given in both readings."""
+        core = run.strip("._-")
+        if PIECES(core):
+            return run.replace(core, restore(core, self.model))
+
+        def plain(part: re.Match) -> str:
+            text = part[0].rstrip("!+|*")
+            if DISGUISED(text):
+                return restore(text, self.model) + part[0][len(text):]
+            return f"{part[0]} {restore(text, self.model)}" if ENDING(text) else part[0]
+
+        return SOLID.sub(plain, run)
 
     def joined(self, text: str) -> str:
         """A lower-case text in which letters set apart by spaces are words again."""
