@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textflow.llm.common import text_of
+from textflow.llm.memo import lean
 from textflow.session import stored
 
 #: Digests that a bucket is planned for; more make its filter grow.
@@ -180,7 +181,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def live_digests(index: DataFrame) -> DataFrame:
     """The content of an index: ``digest``, ``keeper`` and ``copies``."""
-    return index.mapInArrow(_unpack, "digest binary, keeper long, copies long")
+    return index.mapInArrow(lean(_unpack), "digest binary, keeper long, copies long")
 
 
 def text_digest(column: str = "text") -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textflow.llm.common import text_of
-from textflow.llm.memo import Memo, kept
+from textflow.llm.memo import Memo, kept, lean
 from textflow.session import new_run_dir, stored
 
 MAX_BITS = 20
@@ -50,7 +50,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.uint32).tobytes()
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.parts = Memo(self._ask, 100_000_000)
+        self.parts = Memo(self._ask, 200_000_000)
 
     def _ask(self, keys: list[str]) -> list[bytes]:
         # Plain words are asked for in one text with line breaks between them, which the
@@ -194,7 +194,7 @@ def _tokenized(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFr
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), text_of().alias("text"))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
-    return in_order.mapInArrow(run, "doc_id long, at long, ids binary").withColumn("part", F.spark_partition_id())
+    return in_order.mapInArrow(lean(run, keeps=True), "doc_id long, at long, ids binary").withColumn("part", F.spark_partition_id())
 
 
 def _ids(planes: bytes) -> np.ndarray:
@@ -259,13 +259,13 @@ def write_ids(documents: DataFrame, tokenizer_json: str, end_id: int, path: str
     spark = documents.sparkSession
     path = path or new_run_dir(spark, "token-ids")
     tokens = stored(_tokenized(documents, tokenizer_json, end_id), "tokenized")
-    counts = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    counts = tokens.select("ids").mapInArrow(lean(_count_ids, keeps=True), "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     table = np.zeros(max((row[0] for row in counts), default=0) + 1, np.int64)  # a row for each id of the vocabulary
     for token, n in counts:
         table[token] = n
     lengths = limited_lengths(table)
     spark.createDataFrame([(lengths.astype(np.uint8).tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
-    tokens.select("part", "at", "doc_id", "ids").mapInArrow(_write_blocks(lengths), _BLOCK).write.option(
+    tokens.select("part", "at", "doc_id", "ids").mapInArrow(lean(_write_blocks(lengths)), _BLOCK).write.option(
         "compression", "none").parquet(f"{path}/blocks")
     return path
 

@@ -1,10 +1,13 @@
-"""A table of values worked out once for each key, many keys at a time."""
+"""What Python workers keep in memory from one batch or task to the next, and when they let go of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable, Collection, Iterable, Iterator
 from sys import getsizeof
 
+import pyarrow as pa
+
 #: What a key takes in the table besides itself and its value, in bytes.
 ENTRY = 110
 
@@ -28,7 +31,7 @@ class Memo(dict):
         for key in self.passing:
             del self[key]
         if self.size > self.limit:
-            for key in list(self)[len(self) // 2:]:
+            for key in list(self)[len(self) * 2 // 3:]:
                 del self[key]
             self.size = self._bytes(self)
         new = [key for key in keys if key not in self]
@@ -36,20 +39,36 @@ class Memo(dict):
         self.update(zip(new, self.compute(new)))
         self.size += self._bytes(new) - self._bytes(self.passing)
 
-    def _bytes(self, keys: Iterable) -> int:
-        return sum(ENTRY + getsizeof(key) + getsizeof(self[key]) for key in keys)
+    def _bytes(self, keys: Collection) -> int:
+        return ENTRY * len(keys) + sum(map(getsizeof, keys)) + sum(map(getsizeof, map(self.__getitem__, keys)))
 
 
 _kept: dict = {}
 
 
 def kept(key: object, make: Callable[[], object]) -> object:
-    """The object that ``make`` returns, made once in a Python worker for all its tasks.
+    """The object that ``make`` returns, made once in a Python worker for all tasks of a stage.
 
-    Only the last one is kept, for as long as the worker lives; so what it learns must be
-    bounded, as in a ``Memo``.
+    Only the last one is kept, until a task of another kind begins (see ``lean``).
     """
     if key not in _kept:
         _kept.clear()
         _kept[key] = make()
     return _kept[key]
+
+
+def lean(run: Callable[[Iterator], Iterator], keeps: bool = False) -> Callable[[Iterator], Iterator]:
+    """``run`` for the batches of a task, in a worker that holds nothing from other stages.
+
+    Workers live on from stage to stage, and so would encoders that only one stage needs and
+    buffers that Arrow keeps for later. ``keeps`` is for tasks that use ``kept`` themselves.
+    """
+
+    def task(batches: Iterator) -> Iterator:
+        if not keeps:
+            _kept.clear()
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return task

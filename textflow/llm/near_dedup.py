@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textflow.llm.common import key_runs, text_of
+from textflow.llm.memo import lean
 from textflow.llm.word_hashes import mix, words_of
 from textflow.operators.components import smallest_reachable
 from textflow.session import stored
@@ -206,7 +207,7 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = placed.join(classes.select("class", "n_shingles", "sampled", "bands", "sketch"), "class")
     return members.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        _candidates(similarity), "a long, b long")
+        lean(_candidates(similarity)), "a long, b long")
 
 
 def _confirm(shingle_words: int, percent: int):
@@ -240,7 +241,7 @@ def group_near_copies(documents: DataFrame, similarity: float = 0.8, shingle_wor
     percent = round(100 * similarity)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     texts = documents.select(doc_id.alias("doc_id"), text_of().alias("text"))
-    sets = stored(texts.mapInArrow(_describe_sets(shingle_words), _SETS).withColumn(
+    sets = stored(texts.mapInArrow(lean(_describe_sets(shingle_words)), _SETS).withColumn(
         "share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")), "shingle-sets")
     full = sets.where("n_shingles > 0")
     shares = full.groupBy("set_key", "share").agg(F.min("doc_id").alias("class"))
@@ -251,7 +252,7 @@ def group_near_copies(documents: DataFrame, similarity: float = 0.8, shingle_wor
 
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    links = pairs.join(one, "a").join(other, "b").mapInArrow(_confirm(shingle_words, percent), "b long, a long")
+    links = pairs.join(one, "a").join(other, "b").mapInArrow(lean(_confirm(shingle_words, percent)), "b long, a long")
     groups = smallest_reachable(links).withColumnRenamed("node", "class")
     found = shares.drop("class").join(leaders.join(groups, "class", "left"), "set_key").select(
         "set_key", "share", F.coalesce("component", "class").alias("component"))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textflow.llm.common import key_runs
+from textflow.llm.memo import lean
 from textflow.llm.vector_codes import is_usable
 from textflow.operators.components import smallest_reachable
 from textflow.session import stored
@@ -240,7 +241,7 @@ def group_near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame
     n, width = real.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     width = max(width or 1, 2)
     directions = Directions(width, n, similarity)
-    short = stored(real.mapInArrow(_describe(directions, width), _SHORT.format(id=id_type)), "short-vectors")
+    short = stored(real.mapInArrow(lean(_describe(directions, width)), _SHORT.format(id=id_type)), "short-vectors")
 
     # Equal vectors go on as one.
     leaders = stored(short.groupBy("same").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("copies")), "equal-vectors")
@@ -254,7 +255,7 @@ def group_near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame
         first = number * directions.per_set
         members = _members(classes, large, first, first + directions.per_set - 1)
         found.append(stored(members.repartition(partitions, "cap").sortWithinPartitions("cap").mapInArrow(
-            _links(similarity), "a long, b long, n long"), "vector-links"))
+            lean(_links(similarity)), "a long, b long, n long"), "vector-links"))
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textflow.llm.common import key_runs, text_of
+from textflow.llm.memo import lean
 from textflow.llm.word_hashes import Words, mix, words_of
 from textflow.session import stored
 
@@ -168,9 +169,9 @@ def repeated_spans(documents: DataFrame, phrase_words: int = 13) -> DataFrame:
     """
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = _keyed(documents).mapInArrow(_phrase_runs(phrase_words, max(1024, 8 * partitions)), _RUNS)
+    runs = _keyed(documents).mapInArrow(lean(_phrase_runs(phrase_words, max(1024, 8 * partitions))), _RUNS)
     blocks = runs.repartition(partitions, "block").sortWithinPartitions("block")
-    return blocks.mapInArrow(_repeated_spans(phrase_words), _SPANS)
+    return blocks.mapInArrow(lean(_repeated_spans(phrase_words)), _SPANS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,5 +208,5 @@ def remove_repeats(documents: DataFrame, phrase_words: int = 13) -> DataFrame:
     spans = stored(repeated_spans(documents, phrase_words), "repeated-spans")
     found = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "words")).alias("spans"))
     rows = _keyed(documents).join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
-    cut = rows.mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long, kept_sha256 string")
+    cut = rows.mapInArrow(lean(_cut), "doc_id long, kept_text string, n_words long, n_removed long, kept_sha256 string")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST)))

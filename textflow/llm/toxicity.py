@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textflow.llm.common import text_of
+from textflow.llm.memo import lean
 from textflow.llm.word_hashes import text_buffers
 
 #: Letters that digits and symbols stand for.
@@ -89,7 +90,7 @@ def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def character_model(documents: DataFrame) -> np.ndarray:
     """Log probability of each character class after the two before it, from all texts."""
     counts = np.zeros(CLASSES**3)
-    partial = documents.select(text_of()).mapInArrow(_count_characters, "triple int, n long")
+    partial = documents.select(text_of()).mapInArrow(lean(_count_characters), "triple int, n long")
     for triple, n in partial.groupBy("triple").agg(F.sum("n")).collect():  # at most CLASSES ** 3 rows
         counts[triple] = n
     three = counts.reshape(CLASSES, CLASSES, CLASSES)
@@ -134,7 +135,7 @@ def _likeliest(letters: str, spaced: bool, model: list) -> str:
 class Reader(dict):
     """The words that lower-case tokens stand for, once restored; kept for later texts."""
 
-    LIMIT = 600_000
+    LIMIT = 300_000
 
     def __init__(self, characters: np.ndarray):
         super().__init__()
@@ -281,7 +282,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_labels: int = 3_000) -> Tox
                                              ["toxic", "words"])
 
     sets: dict[int, list[set[str]]] = {0: [], 1: []}
-    for toxic, found in texts.mapInArrow(words, "toxic int, words array<string>").toLocalIterator():
+    for toxic, found in texts.mapInArrow(lean(words), "toxic int, words array<string>").toLocalIterator():
         sets[toxic].append(set(found))
     model.stems, model.base = learn_stems(sets[1], sets[0], totals[1] / sum(totals.values()))
     return model
@@ -290,10 +291,13 @@ def fit(documents: DataFrame, labels: DataFrame, max_labels: int = 3_000) -> Tox
 def toxicity(model: ToxicityModel, column: str = "text") -> Column:
     """The score of a text column: 0 to 1, higher where toxic is likelier; null is empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         of = model.scorer()
         for part in texts:
             yield pd.Series([of(text) for text in part], dtype="float64")
 
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from lean(scores)(texts)
+
     return score(text_of(column))

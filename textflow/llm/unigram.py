@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from textflow.llm.common import text_of
-from textflow.llm.memo import Memo, kept
+from textflow.llm.memo import Memo, kept, lean
 
 MARKER = "▁"
 #: How much less likely than the rarest piece a character without a piece is.
@@ -235,4 +235,4 @@ def encode_documents(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
     rows = documents.select("doc_id", text_of().alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, pieces array<int>, n_pieces long, restored boolean")
+    return rows.mapInArrow(lean(run, keeps=True), f"doc_id {kind}, pieces array<int>, n_pieces long, restored boolean")
