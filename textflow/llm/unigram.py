@@ -121,7 +121,7 @@ class Encoder:
         stored = {piece: i for i, piece in enumerate(model.pieces) if piece}
         self.trie = DoubleArrayTrie(stored)
         self.unknown = min((model.scores[i] for i in stored.values()), default=0.0) - UNKNOWN_PENALTY
-        self.words = Memo(self.cut_words)
+        self.words = Memo(self.cut_words, 48_000_000)
         self.bytes_of = [piece.decode().replace(MARKER, " ").encode() for piece in model.pieces]
         for byte, i in enumerate(model.byte_ids):
             self.bytes_of[i] = bytes([byte])
@@ -133,7 +133,7 @@ class Encoder:
         found = [b""] * len(texts)
         while order:
             # A very long word is searched with few others, as the table has a row for each.
-            few = max(1, min(self.TOGETHER, 2_000_000 // (len(texts[order[-1]]) + 1)))
+            few = max(1, min(self.TOGETHER, 500_000 // (len(texts[order[-1]]) + 1)))
             part, order = order[-few:], order[:-few]
             for i, ids in zip(part, self._search([texts[i] for i in part])):
                 found[i] = ids
@@ -219,7 +219,7 @@ def encode_documents(documents: DataFrame, model: UnigramModel) -> DataFrame:
             start = 0
             while start < len(texts):
                 stop, size = start, 0
-                while stop < len(texts) and (stop == start or size < 4_000_000):
+                while stop < len(texts) and (stop == start or size < 1_000_000):
                     size += len(texts[stop])
                     stop += 1
                 ids = encoder.encode(texts[start:stop])
