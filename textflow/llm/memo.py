@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Collection, Iterable, Iterator
 from sys import getsizeof
@@ -70,5 +71,13 @@ def lean(run: Callable[[Iterator], Iterator], keeps: bool = False) -> Callable[[
         yield from run(batches)
         gc.collect()
         pa.default_memory_pool().release_unused()
+        _trim()
 
     return task
+
+
+def _trim() -> None:
+    """Give freed memory back to the system, where the C library has a call for it."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
