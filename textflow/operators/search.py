@@ -1,12 +1,13 @@
-"""Search over block text: a term index and BM25 ranking."""
+"""Search over block text: a term index, BM25 ranking, and an index that is kept for later searches."""
 
 from __future__ import annotations
 
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textflow.functions.text import terms
+from textflow.sources.store import Store
 
 K1 = 1.2
 B = 0.75
@@ -28,6 +29,11 @@ def term_index(blocks: DataFrame, fields=("text", "type"), key: str = "block_id"
     return rows.groupBy("field", "term", key).agg(F.count(F.lit(1)).alias("tf"))
 
 
+def query_terms(query: str) -> list[str]:
+    """The distinct lower-cased terms of a query, in order."""
+    return sorted({t.lower() for t in regex.findall(r"[\p{L}\p{N}]+", query)})
+
+
 def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id", text_col: str = "text") -> DataFrame:
     """The ``k`` best blocks for ``query`` by BM25 (k1 = 1.2, b = 0.75), ties by key.
 
@@ -35,7 +41,7 @@ def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id",
     terms; corpus statistics are one global aggregate of those small rows, and the
     final ranking is a top-k that keeps only ``k`` rows per task.
     """
-    q_terms = sorted({t.lower() for t in regex.findall(r"[\p{L}\p{N}]+", query)})
+    q_terms = query_terms(query)
     if not q_terms:
         return blocks.sparkSession.createDataFrame([], f"rank int, {key} string, score double")
     toks = blocks.select(key, F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>")).alias("_t"))
@@ -43,10 +49,16 @@ def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id",
         key, F.size("_t").alias("dl"),
         *[(F.size("_t") - F.size(F.array_remove("_t", t))).alias(f"f{i}") for i, t in enumerate(q_terms)],
     )
-    corpus = per_block.agg(
-        F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"),
-        *[F.count(F.when(F.col(f"f{i}") > 0, 1)).alias(f"n{i}") for i in range(len(q_terms))],
-    )
+    corpus = per_block.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"), *_containing(q_terms))
+    return _best(per_block, corpus, q_terms, k, key)
+
+
+def _containing(q_terms: list[str]) -> list[Column]:
+    return [F.count(F.when(F.col(f"f{i}") > 0, 1)).alias(f"n{i}") for i in range(len(q_terms))]
+
+
+def _best(per_block: DataFrame, corpus: DataFrame, q_terms: list[str], k: int, key: str) -> DataFrame:
+    """The ``k`` best of blocks with length ``dl`` and term counts ``f0``, ``f1`` and so on."""
     scored = per_block.where(F.greatest(*[F.col(f"f{i}") for i in range(len(q_terms))], F.lit(0)) > 0).crossJoin(F.broadcast(corpus))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.col("avgdl"))
     score = F.lit(0.0)
@@ -57,3 +69,59 @@ def bm25_top(blocks: DataFrame, query: str, k: int = 10, key: str = "block_id",
     top = scored.select(key, score.alias("score")).orderBy(F.desc("score"), key).limit(k)
     order = Window.orderBy(F.desc("score"), key)
     return top.select(F.row_number().over(order).cast("int").alias("rank"), key, "score")
+
+
+class SearchIndex:
+    """Posting lists of block texts in a store, so that a search reads no text.
+
+    Postings are sorted by term over the files of a run; a search passes over all files and
+    row groups without its terms. ``refresh`` indexes only texts that are new or have changed.
+    Postings of texts that changed or went away stay in their files; they are listed as gone
+    and left out when read. Blocks without an id are not indexed.
+    """
+
+    TEXTS = "block_id string, digest string, dl int"
+    GONE = "block_id string, dl int"
+    POSTINGS = "term string, block_id string, tf int, dl int"
+    TOTALS = "n_blocks long, n_terms long"
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def _live(self, name: str, schema: str) -> DataFrame:
+        gone = self.store.table("gone", self.GONE).groupBy("block_id").agg(F.max("batch_id").alias("gone_in"))
+        rows = self.store.table(name, schema).join(gone, "block_id", "left")
+        return rows.where("gone_in IS NULL OR batch_id >= gone_in").drop("gone_in")
+
+    def refresh(self, blocks: DataFrame) -> None:
+        """Bring the index to the texts of ``blocks``, which has one row for each ``block_id``."""
+        text = F.coalesce("text", F.lit(""))
+        now = blocks.where("block_id IS NOT NULL").select("block_id", text.alias("text"), F.sha2(text, 256).alias("digest"))
+        known = self._live("texts", self.TEXTS)
+        same = ["block_id", "digest"]
+        with self.store.run() as run:
+            new = now.join(known, same, "left_anti").withColumn("terms", terms(F.col("text")))
+            texts = run.append("texts", new.select(*same, F.size("terms").alias("dl")))
+            gone = run.append("gone", known.join(now, same, "left_anti").select("block_id", "dl"))
+            counts = now.join(texts, same).select("block_id", "dl", F.explode(terms(F.col("text"))).alias("term")).groupBy(
+                "term", "block_id", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+            # A term that every block holds is dealt over several files, as blocks are part of the order.
+            run.append("postings", counts.select("term", "block_id", "tf", "dl").repartitionByRange(
+                "term", "block_id").sortWithinPartitions("term", "block_id"))
+            change = texts.select("dl", F.lit(1).alias("sign")).unionByName(gone.select("dl", F.lit(-1).alias("sign")))
+            run.append("totals", change.agg(
+                F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("n_blocks"),
+                F.coalesce(F.sum(F.col("sign") * F.col("dl")), F.lit(0)).cast("long").alias("n_terms")))
+
+    def search(self, query: str, k: int = 10) -> DataFrame:
+        """The ``k`` best blocks, as ``bm25_top`` finds them in the indexed texts."""
+        q_terms = query_terms(query)
+        if not q_terms:
+            return self.store.spark.createDataFrame([], "rank int, block_id string, score double")
+        found = self._live("postings", self.POSTINGS).where(F.col("term").isin(q_terms))
+        per_block = found.groupBy("block_id", "dl").agg(*[
+            F.coalesce(F.max(F.when(F.col("term") == t, F.col("tf"))), F.lit(0)).alias(f"f{i}") for i, t in enumerate(q_terms)])
+        totals = self.store.table("totals", self.TOTALS).agg(
+            F.sum("n_blocks").alias("N"), F.try_divide(F.sum("n_terms"), F.sum("n_blocks")).alias("avgdl"))
+        corpus = totals.crossJoin(per_block.agg(*_containing(q_terms)))
+        return _best(per_block, corpus, q_terms, k, "block_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textflow.operators.blocks import distinct_blocks
-from textflow.operators.search import bm25_top, term_index
+from textflow.operators.search import SearchIndex, bm25_top, term_index
+from textflow.session import new_run_dir
+from textflow.sources.store import Store
 from textflow.sources.tables import load
 
 SEARCH_QUERY = "halvern institute inquiry"
@@ -23,6 +25,15 @@ def search_blocks_job(spark: SparkSession, tables_dir: str, query: str = SEARCH_
     return bm25_top(blocks, query, k)
 
 
+def search_stored_index_job(
+    spark: SparkSession, tables_dir: str, query: str = SEARCH_QUERY, k: int = 10, store: str | None = None
+) -> DataFrame:
+    """The ``k`` best blocks for ``query``, from an index that is first brought up to date."""
+    index = SearchIndex(Store(spark, store or new_run_dir(spark, "search-index")))
+    index.refresh(distinct_blocks(load(spark, tables_dir, "doc_blocks").select("block_id", "text")))
+    return index.search(query, k)
+
+
 TERM_INDEX_SQL = r"""
 WITH b AS (SELECT DISTINCT block_id, text, type FROM doc_blocks),
 t AS (
