@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,15 @@ _LAST = np.iinfo(np.int64).max
 _BLOCK = "part int, at long, doc_ids binary, sizes binary, bits binary, offsets binary, n_tokens long"
 
 
+@cache
+def byte_letters() -> dict[int, str]:
+    """The letter for each byte in a byte-level vocabulary: visible Latin-1 characters stand for
+    themselves, all others take the code points from 256 on in turn."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in visible)
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class TextEncoder:
     """Ids of texts under a tokenizer that splits texts before spaces and after words.
 
@@ -49,22 +59,15 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.uint32).tobytes()
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.parts = Memo(self._ask, 200_000_000)
 
     def _ask(self, keys: list[str]) -> list[bytes]:
-        # Plain words are asked for in one text with line breaks between them, which the
-        # tokenizer never joins with anything here; that is faster than one text each.
-        found = dict.fromkeys(keys, b"")
-        plain = [key for key in keys if key.isalpha()]
-        for start in range(0, len(plain), 5000):
-            some = plain[start: start + 5000]
-            text = " " + "\n ".join(some)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            ends = (4 * np.append(np.flatnonzero(ids == self.line_break), len(ids))).tolist()
-            flat = ids.tobytes()
-            found.update(zip(some, (flat[a: b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
-        other = [key for key in keys if not found[key]]
+        # The tokenizer's first step leaves a plain word with its space whole, so such words
+        # go straight to its model, spelled in the letters that stand for bytes there.
+        merge, letters = self.tokenizer.model.tokenize, byte_letters()
+        found = {key: np.array([token.id for token in merge((" " + key).encode().decode("latin-1").translate(letters))],
+                               np.uint32).tobytes() for key in keys if key.isalpha()}
+        other = [key for key in keys if key not in found]
         for start in range(0, len(other), 2000):
             some = other[start: start + 2000]
             texts = [key[1:] if key[:1] == "\0" else " " + key for key in some]
@@ -181,8 +184,11 @@ def _tokenized(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, at = kept((tokenizer_json, end_id), lambda: TextEncoder(tokenizer_json, end_id)), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 250):
-                rows = batch.slice(start, 250)
+            # Texts of about two million bytes at a time: they repeat most of their words.
+            sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // 2_000_000
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                rows = batch.slice(start, stop - start)
                 # High and low halves stand apart, as they compress better so.
                 ids = [x.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
                        for x in encoder.encode(rows.column("text").to_pylist())]
