@@ -55,6 +55,7 @@ def kept(key: object, make: Callable[[], object]) -> object:
     if key not in _kept:
         _kept.clear()
         _kept[key] = make()
+        _trim()  # building takes more than what is built
     return _kept[key]
 
 

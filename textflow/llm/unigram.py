@@ -121,7 +121,7 @@ class Encoder:
         stored = {piece: i for i, piece in enumerate(model.pieces) if piece}
         self.trie = DoubleArrayTrie(stored)
         self.unknown = min((model.scores[i] for i in stored.values()), default=0.0) - UNKNOWN_PENALTY
-        self.words = Memo(self.cut_words, 48_000_000)
+        self.words = Memo(self.cut_words, 32_000_000)
         self.bytes_of = [piece.decode().replace(MARKER, " ").encode() for piece in model.pieces]
         for byte, i in enumerate(model.byte_ids):
             self.bytes_of[i] = bytes([byte])
