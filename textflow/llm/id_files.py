@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -65,8 +66,11 @@ class TextEncoder:
         # The tokenizer's first step leaves a plain word with its space whole, so such words
         # go straight to its model, spelled in the letters that stand for bytes there.
         merge, letters = self.tokenizer.model.tokenize, byte_letters()
-        found = {key: np.array([token.id for token in merge((" " + key).encode().decode("latin-1").translate(letters))],
-                               np.uint32).tobytes() for key in keys if key.isalpha()}
+        space, found = letters[ord(" ")], {}
+        for key in keys:
+            if key.isalpha():
+                word = key if key.isascii() else key.encode().decode("latin-1").translate(letters)
+                found[key] = array("I", [token.id for token in merge(space + word)]).tobytes()
         other = [key for key in keys if key not in found]
         for start in range(0, len(other), 2000):
             some = other[start: start + 2000]
@@ -151,7 +155,8 @@ class Code:
     def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The code words of ``ids`` one after another, and each word's bit offset."""
         size = self.lengths[ids]
-        offsets = np.cumsum(size) - size
+        offsets = np.cumsum(size)
+        offsets -= size
         out = np.zeros((int(offsets[-1] + size[-1]) >> 3) + 8, np.uint8)
         # A code with its shift fits in 32 bits from the byte where it begins; codes that
         # begin in one byte share no bits, so they can be added up.
