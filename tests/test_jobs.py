@@ -95,6 +95,11 @@ def _edges(spark, sf01):
     return spark.read.parquet(f"{sf01}/graph_edges.parquet")
 
 
+def test_pagerank_settles_in_few_steps(spark, sf01):
+    ranks = G.pagerank(spark, _edges(spark, sf01), max_iter=25)
+    assert ranks.count() == _edges(spark, sf01).select("name", "category").distinct().count()
+
+
 def test_pagerank_matches_power_iteration(spark, sf01):
     rows = _edges(spark, sf01).select(*G.EDGE).distinct().collect()
     ents = sorted({(r.name, r.category) for r in rows})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textflow.operators.common import sized_broadcast
 from textflow.operators.components import smallest_reachable
+from textflow.session import stored
 
 EDGE = ["name", "category", "doc_id"]
 ENTITY = ["name", "category"]
@@ -136,46 +137,45 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-    max_iter: int = 1000, cut_every: int = 5,
+    spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 1000,
 ) -> DataFrame:
     """PageRank of every entity in the undirected entity-document graph.
 
-    Entities and documents are nodes of one graph; every edge is followed both ways,
-    and each directed edge carries its source's degree. A step is one join of the
-    edges with the current ranks on the source and one partial aggregation on the
-    target: rank(v) = (1 - d) / V + d * sum(rank(u) / degree(u)). Every node has an
-    edge, so every node receives a sum. Every ``cut_every`` steps the ranks are
-    checkpointed and the largest relative change is measured; the loop stops below
-    ``tol``, which bounds the distance to the fixed point by ``tol * d / (1 - d)``.
+    Entities and documents are nodes of one graph of V nodes; every edge is followed both ways:
+    rank(v) = (1 - d) / V + d * sum(rank(u) / degree(u)). A document's rank follows from those of
+    its entities, so only entities keep one: x = b + d * d * M x, where M walks from entities to
+    documents and back. The eigenvalues of M lie between 0 and 1. Chebyshev's iteration makes use
+    of that and needs a third of the steps that repeated multiplication takes.
+
+    What is missing from the equation, relative to the degrees, shrinks by at least d * d with each
+    walk. So the largest such residual, divided by 1 - d * d, bounds how far any rank is from the
+    fixed point; the loop stops once that is below ``tol`` of every rank.
     """
-    e = _bipartite(edges)
-    ent = F.concat(F.lit("E"), F.col("ent"))
-    doc = F.concat(F.lit("D"), F.col("doc_id"))
-    both = e.select(ent.alias("src"), doc.alias("dst")).unionByName(e.select(doc.alias("src"), ent.alias("dst")))
-    deg = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    arcs = both.join(deg, "src").checkpoint(eager=True)
-    v = deg.count()
-    base = F.lit((1.0 - damping) / v)
-    ranks = deg.select(F.col("src").alias("node"), F.lit(1.0 / v).alias("rank")).checkpoint(eager=True)
-    for step in range(1, max_iter + 1):
-        sums = (
-            arcs.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
-        )
-        new = sums.select(F.col("dst").alias("node"), (base + F.lit(damping) * F.col("s")).alias("rank"))
-        if step % cut_every == 0:
-            new = new.checkpoint(eager=True)
-            change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] or 0.0
-            ranks = new
-            if change < tol:
-                break
-        else:
-            ranks = new
+    distinct = edges.select(*EDGE).distinct()
+    entities = stored(distinct.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("degree")).withColumn(
+        "ent", F.monotonically_increasing_id()), "rank-entities")
+    documents = stored(distinct.groupBy("doc_id").agg(F.count(F.lit(1)).alias("doc_degree")).withColumn(
+        "doc", F.monotonically_increasing_id()), "rank-documents")
+    arcs = stored(distinct.join(entities, ENTITY).join(documents, "doc_id").select("ent", "doc", "doc_degree"), "rank-arcs")
+    base = (1.0 - damping) / max(1, entities.count() + documents.count())
+
+    # The eigenvalues of 1 - d * d * M lie in middle - half to middle + half.
+    middle, half = 1.0 - damping**2 / 2, damping**2 / 2
+    ranks = entities.select("ent", "degree", F.lit(base).alias("rank"), F.lit(0.0).alias("move"))
+    ratio, keep, gain = half / middle, 0.0, 1 / middle
+    for _ in range(max_iter):
+        there = arcs.join(ranks.select("ent", (F.col("rank") / F.col("degree")).alias("part")), "ent").groupBy("doc").agg(
+            ((F.lit(base) + F.lit(damping) * F.sum("part")) / F.first("doc_degree")).alias("part"))
+        back = arcs.select("ent", "doc").join(there, "doc").groupBy("ent").agg(F.sum("part").alias("sum"))
+        missing = F.lit(base) + F.lit(damping) * F.col("sum") - F.col("rank")
+        move = F.lit(keep) * F.col("move") + F.lit(gain) * F.col("missing")
+        ranks = stored(ranks.join(back, "ent").withColumn("missing", missing).select(
+            "ent", "degree", (F.col("rank") + move).alias("rank"), move.alias("move"), F.col("rank").alias("old"), "missing"), "ranks")
+        following = 1 / (2 * middle / half - ratio)
+        ratio, keep, gain = following, following * ratio, 2 * following / half
+        worst, least = ranks.agg(F.max(F.abs("missing") / F.col("degree")), F.min(F.col("old") / F.col("degree"))).first()
+        if worst is None or worst / (1 - damping**2) < tol * least:
+            break
     else:
         raise RuntimeError(f"ranks still change after {max_iter} steps")
-    degrees = e.groupBy("ent").agg(F.count(F.lit(1)).alias("degree"))
-    ent_rank = ranks.where(F.col("node").startswith("E")).select(F.expr("substring(node, 2)").alias("ent"), "rank")
-    names = e.select("ent", *ENTITY).distinct()
-    return ent_rank.join(names, "ent").join(degrees, "ent").select(*ENTITY, "rank", "degree")
+    return entities.join(ranks.select("ent", F.col("old").alias("rank")), "ent").select(*ENTITY, "rank", "degree")
