@@ -72,28 +72,32 @@ def register_text_classification(
     n = weights.limit(max_words + 1).count()
     if n > max_words:
         raise ValueError(f"lexicon has more than {max_words} words; use score_texts")
-    pairs = weights.where(F.col("word").isNotNull()).orderBy("word").collect()
+    pairs = weights.where(F.col("word").isNotNull()).withColumn("bucket", F.hash("word")).orderBy("word").collect()
 
     def lit(s: str) -> str:
         return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    entries = ", ".join(f"{lit(r.word)}, named_struct('p', {float(r.w_pol)!r}D, 's', {float(r.w_subj)!r}D)" for r in pairs)
-    lex = f"map({entries})" if entries else "CAST(map() AS MAP<STRING, STRUCT<p: DOUBLE, s: DOUBLE>>)"
+    # A lookup in a map passes over all its keys, so words are dealt over many small maps by their hash.
+    kind = "MAP<STRING, STRUCT<p: DOUBLE, s: DOUBLE>>"
+    buckets = [[] for _ in range(len(pairs) // 4 + 1)]
+    for r in pairs:
+        buckets[r.bucket % len(buckets)].append(f"{lit(r.word)}, named_struct('p', {float(r.w_pol)!r}D, 's', {float(r.w_subj)!r}D)")
+    maps = ", ".join(f"map({', '.join(b)})" if b else f"CAST(map() AS {kind})" for b in buckets)
+    lex = f"array({maps})[pmod(hash(t), {len(buckets)})]"
     negs = ", ".join(lit(w) for w in NEGATIONS)
     term = TERM.replace("\\", "\\\\")
     scores = f"{name}_tokens"
+    # The matches are bound as ``h``, so that they are looked up once for all that is made of them.
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {scores}(toks ARRAY<STRING>)
         RETURNS STRUCT<polarity: DOUBLE, subjectivity: DOUBLE>
-        RETURN (
-          SELECT CASE WHEN size(h) = 0 THEN named_struct('polarity', 0.0D, 'subjectivity', 0.0D)
+        RETURN transform(array(filter(transform(toks, (t, i) -> named_struct(
+                    'w', try_element_at({lex}, t),
+                    'neg', i > 0 AND toks[i - 1] IN ({negs}))), x -> x.w IS NOT NULL)),
+                 h -> CASE WHEN size(h) = 0 THEN named_struct('polarity', 0.0D, 'subjectivity', 0.0D)
                  ELSE named_struct(
                    'polarity', aggregate(h, 0.0D, (a, x) -> a + x.w.p * IF(x.neg, {NEGATION_FACTOR}D, 1.0D)) / size(h),
-                   'subjectivity', aggregate(h, 0.0D, (a, x) -> a + x.w.s) / size(h)) END
-          FROM (SELECT filter(transform(toks, (t, i) -> named_struct(
-                    'w', try_element_at({lex}, t),
-                    'neg', i > 0 AND toks[i - 1] IN ({negs}))), x -> x.w IS NOT NULL) AS h)
-        )"""
+                   'subjectivity', aggregate(h, 0.0D, (a, x) -> a + x.w.s) / size(h)) END)[0]"""
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING)
