@@ -40,3 +40,15 @@ def test_follows_changed_new_and_removed_texts(spark, scratch):
             assert index.search(query).collect() == bm25_top(blocks.where("block_id IS NOT NULL"), query).collect()
     added = Store(spark, scratch).table("postings", SearchIndex.POSTINGS).groupBy("batch_id").count().collect()
     assert {r.batch_id: r["count"] for r in added} == {2: 4, 3: 3, 4: 2}
+
+
+def test_reads_each_text_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    blocks = spark.createDataFrame([(f"b{i}", f"tree {i} tree") for i in range(50)], SCHEMA)
+    SearchIndex(Store(spark, scratch)).refresh(blocks.select("block_id", F.udf(read)("text").alias("text")))
+    assert reads.value == 50

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textflow.functions.text import terms
+from textflow.session import stored
 from textflow.sources.store import Store
 
 K1 = 1.2
@@ -96,15 +97,25 @@ class SearchIndex:
     def refresh(self, blocks: DataFrame) -> None:
         """Bring the index to the texts of ``blocks``, which has one row for each ``block_id``."""
         text = F.coalesce("text", F.lit(""))
-        now = blocks.where("block_id IS NOT NULL").select("block_id", text.alias("text"), F.sha2(text, 256).alias("digest"))
-        known = self._live("texts", self.TEXTS)
+        words = F.array_sort(terms(F.col("text")))
+        # The texts are read once; what is kept of them are their terms in order, so that equal ones stand together.
+        now = stored(blocks.where("block_id IS NOT NULL").select("block_id", text.alias("text")).select(
+            "block_id", F.sha2("text", 256).alias("digest"), words.alias("terms")), "indexed-texts")
         same = ["block_id", "digest"]
         with self.store.run() as run:
-            new = now.join(known, same, "left_anti").withColumn("terms", terms(F.col("text")))
+            new, gone = now, None
+            if run.number > 1:
+                known = self._live("texts", self.TEXTS)
+                new = now.join(known, same, "left_anti")
+                gone = known.join(now.select(*same), same, "left_anti").select("block_id", "dl")
             texts = run.append("texts", new.select(*same, F.size("terms").alias("dl")))
-            gone = run.append("gone", known.join(now, same, "left_anti").select("block_id", "dl"))
-            counts = now.join(texts, same).select("block_id", "dl", F.explode(terms(F.col("text"))).alias("term")).groupBy(
-                "term", "block_id", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+            gone = run.append("gone", texts.select("block_id", "dl").limit(0) if gone is None else gone)
+            # The count of a term is the distance from its first place to the next term's.
+            places = F.filter(F.sequence(F.lit(0), F.size("terms")), lambda i: (i == 0) | (i == F.size("terms")) | (
+                F.get("terms", i) != F.get("terms", i - 1)))
+            counts = new.where(F.size("terms") > 0).select("block_id", "terms", F.size("terms").alias("dl"), places.alias("at")).select(
+                "block_id", "dl", F.inline(F.transform(F.slice("at", F.lit(1), F.size("at") - 1), lambda i, n: F.struct(
+                    F.get("terms", i).alias("term"), (F.get("at", n + 1) - i).alias("tf")))))
             # A term that every block holds is dealt over several files, as blocks are part of the order.
             run.append("postings", counts.select("term", "block_id", "tf", "dl").repartitionByRange(
                 "term", "block_id").sortWithinPartitions("term", "block_id"))

@@ -74,7 +74,8 @@ class Run:
             stored = self.store.table(name, rows.select(*keys).schema).drop("batch_id")
             rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
         path = f"{folder}/batch_id={self.number}"
-        rows.write.mode("overwrite").parquet(path)
+        # Stored rows are mostly ids, which this codec halves.
+        rows.write.mode("overwrite").parquet(path, compression="zstd")
         return self.store.spark.read.schema(rows.schema).parquet(path)
 
     def publish(self, records: DataFrame, name: str = "topics") -> None:
